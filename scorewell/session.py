@@ -43,13 +43,14 @@ def shared_dir(spark: SparkSession) -> str:
     Jobs checkpoint iterative state and write their result tables below it,
     so a lost executor never takes lineage or outputs with it.
     """
-    path = spark.conf.get(CHECKPOINT_CONF, None)
+    path = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can reach")
-    spark.sparkContext.setCheckpointDir(path)
+        # Unset: fall back to a folder below the warehouse, which a cluster
+        # keeps on shared storage, and name it as the checkpoint folder.
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        path = use_checkpoint_dir_if_unset(spark, f"{warehouse.rstrip('/')}/_scorewell_shared")
+    else:
+        spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
 
 
