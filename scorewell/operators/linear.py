@@ -1,9 +1,10 @@
 """Least squares and ridge regression from grouped Gram matrices.
 
-The data pass is one grouped aggregate of sums of products per dataset
-(``n``, ``sum x``, ``sum y``, ``sum x x'``, ``sum x y``), which Spark
-combines partially before the shuffle. Each dataset's d x d system is then
-solved in-row on its single Gram row, so the solve never sees data rows.
+The data pass computes the moment sums per group (``n``, ``sum x``,
+``sum y``, ``sum x x'``, ``sum x y``): every Arrow batch contributes one
+matrix product per group and Spark adds the partial sums by position, so
+no group is gathered in one task. Each group's d x d system is then solved
+on its single row of sums, so the solve never sees data rows.
 Centring happens on the sums: the intercept is free and unpenalised, and
 the minimum-norm solution is taken when the system is singular.
 """
@@ -18,14 +19,38 @@ from pyspark.sql import types as T
 
 
 def gram_per_group(rows: DataFrame, key: str, features: str, target: str, width: int) -> DataFrame:
-    """One row per ``key`` with the raw moment sums of ``features`` and ``target``."""
-    x = [F.get(F.col(features), i) for i in range(width)]
-    y = F.col(target)
-    aggs = [F.count(F.lit(1)).alias("n"), F.sum(y).alias("sy"), F.sum(y * y).alias("syy"),
-            F.array(*[F.sum(xi) for xi in x]).alias("sx"),
-            F.array(*[F.sum(xi * y) for xi in x]).alias("sxy"),
-            F.array(*[F.sum(x[i] * x[j]) for i in range(width) for j in range(width)]).alias("sxx")]
-    return rows.groupBy(key).agg(*aggs)
+    """One row per ``key`` with the raw moment sums of ``features`` and ``target``.
+
+    Each Arrow batch computes its partial moments with one matrix product
+    per group; Spark then sums the partial arrays position by position per
+    group, so a group of any size is spread over every task that holds it.
+    """
+    moments = T.StructType([
+        T.StructField("key", rows.schema[key].dataType),
+        T.StructField("m", T.ArrayType(T.DoubleType())),
+    ])
+    k = key
+
+    def partial(batches):
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            for value, grp in pdf.groupby(k, sort=False, dropna=False):
+                X = np.array(grp[features].tolist(), dtype=float).reshape(len(grp), width)
+                y = grp[target].to_numpy(dtype=float)
+                m = np.concatenate([[len(y), y.sum(), y @ y], X.sum(axis=0), X.T @ y, (X.T @ X).ravel()])
+                yield pd.DataFrame({"key": [value], "m": [m.tolist()]})
+
+    parts = rows.select(F.col(key), features, target).mapInPandas(partial, moments)
+    summed = (parts.select(F.col("key"), F.posexplode("m").alias("pos", "v"))
+              .groupBy("key", "pos").agg(F.sum("v").alias("v"))
+              .groupBy("key").agg(F.array_sort(F.collect_list(F.struct("pos", "v"))).alias("m")))
+    m = F.transform(F.col("m"), lambda e: e["v"])
+    d = width
+    return summed.select(
+        F.col("key").alias(key), m[0].cast("long").alias("n"), m[1].alias("sy"), m[2].alias("syy"),
+        F.slice(m, 4, d).alias("sx"), F.slice(m, 4 + d, d).alias("sxy"),
+        F.slice(m, 4 + 2 * d, d * d).alias("sxx"))
 
 
 def solve_moments(n: float, sx, sy: float, sxx, sxy, width: int, alpha: float = 0.0,

@@ -182,23 +182,26 @@ ENHANCED_FEATURES = ENHANCED_COST + [
     "log_cost_overall", "log_cost_housing", "sqrt_cost_basic", "country_freq", "state_freq"]
 
 
-def enhanced_frames(train: DataFrame, test: DataFrame, costs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The nineteen engineered salary features for both row sets.
+def enhanced_frames(train: DataFrame, test: DataFrame | list[DataFrame], costs: DataFrame):
+    """The nineteen engineered salary features for the training rows and others.
 
     City cost indices joined by location, gaps filled with training medians;
     role, country and state shares among training rows (median share for
     unseen); cost-by-share interactions; log and square-root transforms.
     A transform that is undefined (log of -1 or below) is filled with the
-    training median of that feature.
+    training median of that feature. Everything is fitted once on ``train``
+    and applied to ``test`` (one frame, or a list giving a list back).
     """
-    idx = FE.cost_indices(costs)
-    tr = FE.null_safe_left_join(train, FE.broadcast_if_small(idx), FE.LOCATION)
-    te = FE.null_safe_left_join(test, FE.broadcast_if_small(idx), FE.LOCATION)
+    many = isinstance(test, list)
+    others = test if many else [test]
+    idx = FE.broadcast_if_small(FE.cost_indices(costs))
+    tr = FE.null_safe_left_join(train, idx, FE.LOCATION)
+    outs = [FE.null_safe_left_join(o, idx, FE.LOCATION) for o in others]
     medians = FE.column_medians(tr, ENHANCED_COST)
-    tr, te = FE.fill_with(tr, medians), FE.fill_with(te, medians)
+    tr, outs = FE.fill_with(tr, medians), [FE.fill_with(o, medians) for o in outs]
     for col in ["role", "country", "state"]:
         enc = FE.FrequencyEncoder(col).fit(train)
-        tr, te = enc.transform(tr, f"{col}_freq"), enc.transform(te, f"{col}_freq")
+        tr, outs = enc.transform(tr, f"{col}_freq"), [enc.transform(o, f"{col}_freq") for o in outs]
 
     def derive(df: DataFrame) -> DataFrame:
         return df.withColumns({
@@ -210,9 +213,10 @@ def enhanced_frames(train: DataFrame, test: DataFrame, costs: DataFrame) -> tupl
             "sqrt_cost_basic": F.sqrt("cost_basic"),
         })
 
-    tr, te = derive(tr), derive(te)
+    tr, outs = derive(tr), [derive(o) for o in outs]
     late = FE.column_medians(tr, ENHANCED_FEATURES)
-    return FE.fill_with(tr, late), FE.fill_with(te, late)
+    tr, outs = FE.fill_with(tr, late), [FE.fill_with(o, late) for o in outs]
+    return tr, (outs if many else outs[0])
 
 
 def enhanced_features(spark: SparkSession, data_dir: str) -> DataFrame:
