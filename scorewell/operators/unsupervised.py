@@ -1,8 +1,9 @@
 """Principal components and k-means clusters of the cost table.
 
-The covariance is a single distributed aggregate of centred cross
-products; only the d x d matrix (d is the number of price columns) reaches
-the driver for the eigen decomposition. k-means uses ``pyspark.ml``.
+The covariance comes from one distributed pass of per-batch cross
+products (the same Gram pass as the linear models); only the d x d matrix
+(d is the number of price columns) reaches the driver for the eigen
+decomposition. k-means uses ``pyspark.ml``.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scorewell.operators.linear import gram_per_group
+
 
 @dataclass
 class CentredPCA:
@@ -32,17 +35,13 @@ class CentredPCA:
 
     def fit(self, df: DataFrame) -> CentredPCA:
         cols = self.columns
-        mrow = df.agg(*[F.avg(c).alias(c) for c in cols]).collect()[0]
-        self.means = np.array([mrow[c] for c in cols], dtype=float)
-        centred = [F.col(c) - F.lit(float(m)) for c, m in zip(cols, self.means)]
         d = len(cols)
-        prods = [F.avg(centred[i] * centred[j]).alias(f"p{i}_{j}")
-                 for i in range(d) for j in range(i, d)]
-        crow = df.agg(*prods).collect()[0]
-        cov = np.zeros((d, d))
-        for i in range(d):
-            for j in range(i, d):
-                cov[i, j] = cov[j, i] = crow[f"p{i}_{j}"]
+        rows = df.select(F.lit(0).cast("long").alias("part"), F.array(*cols).alias("x"),
+                         F.lit(0.0).alias("y"))
+        g = gram_per_group(rows, "part", "x", "y", d).collect()[0]
+        n = float(g.n)
+        self.means = np.array(g.sx, dtype=float) / n
+        cov = np.array(g.sxx, dtype=float).reshape(d, d) / n - np.outer(self.means, self.means)
         vals, vecs = np.linalg.eigh(cov)
         order = np.argsort(vals)[::-1][:min(self.k, d)]
         comps = vecs[:, order].T
