@@ -29,44 +29,51 @@ def parse_nations(records: DataFrame, payload: str = "payload", min_points: int
     return parsed.where(keep).select("series_id", "r.*")
 
 
-def _interpolate(points: Column, year: Column) -> Column:
-    """Linear interpolation on sorted (year, value) structs; ends are held."""
-    before = F.filter(points, lambda p: p["year"] <= year)
-    after = F.filter(points, lambda p: p["year"] >= year)
-    lo = F.element_at(before, -1)
-    hi = F.element_at(after, 1)
-    span = hi["year"] - lo["year"]
-    inner = F.when(span == 0, lo["value"]).otherwise(
-        lo["value"] + (hi["value"] - lo["value"]) * (year - lo["year"]) / span)
-    return (F.when(F.size(before) == 0, F.element_at(points, 1)["value"])
-            .when(F.size(after) == 0, F.element_at(points, -1)["value"])
-            .otherwise(inner))
-
-
 def resample_yearly(nations: DataFrame, first: int = 1800, last: int = 2008) -> DataFrame:
     """One row per (series_id, year) with each series interpolated.
 
-    Points sharing a year are averaged first (one grouped aggregate over the
-    exploded points); each record's sorted points then serve its whole grid
-    in-row.
+    Points sharing a year are averaged. Consecutive points form segments
+    (``lead`` over each record's points); every segment emits only the grid
+    years it covers, computed in O(1) each, and the years before the first
+    or after the last point hold the end values. The three series are then
+    pivoted back onto one row per (series_id, year).
     """
-    out = nations.select("series_id", "name")
+    parts = []
     for src, dst in SERIES_FIELDS.items():
         pts = nations.select("series_id", F.explode(src).alias("p")).select(
             "series_id", F.col("p")[0].alias("year"), F.col("p")[1].alias("value"))
         pts = pts.where(F.col("year").isNotNull() & F.col("value").isNotNull())
         per_year = pts.groupBy("series_id", "year").agg(F.avg("value").alias("value"))
-        arr = per_year.groupBy("series_id").agg(
-            F.array_sort(F.collect_list(F.struct("year", "value"))).alias(f"_{dst}"))
-        out = out.join(arr, "series_id", "inner")
-    years = F.sequence(F.lit(first), F.lit(last))
-    grid = out.select("series_id", "name", F.explode(years).alias("year"),
-                      *[f"_{d}" for d in SERIES_FIELDS.values()])
+        parts.append(per_year.withColumn("var", F.lit(dst)))
+    points = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    w = Window.partitionBy("series_id", "var").orderBy("year")
+    seg = points.select(
+        "series_id", "var", F.col("year").alias("y0"), F.col("value").alias("v0"),
+        F.lead("year").over(w).alias("y1"), F.lead("value").over(w).alias("v1"),
+        (F.row_number().over(w) == 1).alias("is_first"))
+    g0, g1 = F.lit(first), F.lit(last)
+    # Inner segments cover integer years in [y0, y1); the last point covers
+    # [y_last, last]; the first point also covers [first, y0).
+    lo = F.when(F.col("is_first"), g0).otherwise(F.ceil("y0").cast("int"))
+    hi = F.when(F.col("y1").isNull(), g1).otherwise(F.ceil("y1").cast("int") - 1)
+    lo, hi = F.greatest(lo, g0), F.least(hi, g1)
+    spans = seg.where(lo <= hi).select("*", F.explode(F.sequence(lo, hi)).alias("year"))
     y = F.col("year").cast("double")
-    return grid.select(
+    value = (F.when(y <= F.col("y0"), F.col("v0"))
+             .when(F.col("y1").isNull(), F.col("v0"))
+             .otherwise(F.col("v0") + (F.col("v1") - F.col("v0")) * (y - F.col("y0"))
+                        / (F.col("y1") - F.col("y0"))))
+    long = spans.select("series_id", "var", "year", value.alias("value"))
+    wide = long.groupBy("series_id", "year").agg(*[
+        F.max(F.when(F.col("var") == d, F.col("value"))).alias(d) for d in SERIES_FIELDS.values()])
+    names = nations.select("series_id", "name")
+    complete = F.lit(True)
+    for d in SERIES_FIELDS.values():
+        complete = complete & F.col(d).isNotNull()
+    return wide.where(complete).join(names, "series_id").select(
         "series_id", "name", F.col("year").cast("int"),
         F.make_date(F.col("year"), F.lit(12), F.lit(31)).alias("year_end"),
-        *[_interpolate(F.col(f"_{d}"), y).alias(d) for d in SERIES_FIELDS.values()])
+        *SERIES_FIELDS.values())
 
 
 def monthly_mean(events: DataFrame, ts: str = "ts", value: str = "value") -> DataFrame:
