@@ -300,5 +300,35 @@ def select_best_upload(submissions: DataFrame, truth: DataFrame) -> DataFrame:
         "student_id", "best_submitted_at", "rmspe", F.col("uploads").cast("long"))
 
 
+def upload_trend(submissions: DataFrame, truth: DataFrame,
+                 deadline: str = grades.DEFAULT_DEADLINE) -> DataFrame:
+    """RMSPE of every upload (one ``submitted_at``) in time order per entrant.
+
+    Uploads are scored in one grouped aggregate; the order, the change from
+    the entrant's previous scored upload and the late flag come from a
+    window per entrant, which holds one row per upload.
+    """
+    m = matched_uploads(submissions, truth)
+    per_upload = m.groupBy("student_id", "submitted_at").agg(
+        rmspe("truth", "pred").alias("rmspe"), F.count(F.lit(1)).alias("rows"))
+    w = Window.partitionBy("student_id").orderBy("submitted_at")
+    prev = F.last("rmspe", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1))
+    return per_upload.select(
+        "student_id", "submitted_at", F.row_number().over(w).cast("int").alias("upload_no"),
+        "rows", "rmspe", (F.col("rmspe") - prev).alias("change"),
+        (F.col("submitted_at") > F.lit(deadline).cast("timestamp_ntz")).alias("late"))
+
+
+def upload_timeline(submissions: DataFrame, truth: DataFrame) -> DataFrame:
+    """Uploads, rows and matched rows per entrant per day, with the late share."""
+    ids = truth.select(F.col("ID").alias("_tid")).distinct()
+    rows = submissions.select("student_id", "ID", "submitted_at")
+    flagged = rows.join(ids, rows["ID"] == ids["_tid"], "left")
+    late = F.col("submitted_at") > F.lit(grades.DEFAULT_DEADLINE).cast("timestamp_ntz")
+    return flagged.groupBy("student_id", F.to_date("submitted_at").alias("day")).agg(
+        F.count_distinct("submitted_at").alias("uploads"), F.count(F.lit(1)).alias("rows"),
+        F.count("_tid").alias("matched"), (F.count_if(late) / F.count(F.lit(1))).alias("late_share"))
+
+
 def grade_column(tier_col: Column) -> Column:
     return grades.grade_label(tier_col)

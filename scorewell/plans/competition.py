@@ -88,6 +88,14 @@ def rmspe_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.box_stats(results(spark, data_dir, keep_raw=True))
 
 
+def upload_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scoring.upload_trend(*_inputs(spark, data_dir))
+
+
+def upload_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scoring.upload_timeline(*_inputs(spark, data_dir))
+
+
 def scoring_dashboard(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The whole dashboard: results, leaderboard, summary, grade distribution,
     reports and a CSV export, returning the one-row quick summary.
@@ -223,3 +231,32 @@ SELECT student_id, arg_min(submitted_at, (r, submitted_at)) FILTER (WHERE r IS N
   min(r) AS rmspe, count(*) AS uploads
 FROM u GROUP BY student_id HAVING min(r) IS NOT NULL
 """
+
+UPLOAD_TREND_SQL = """
+WITH m AS (
+  SELECT s.student_id, s.submitted_at, CASE WHEN isnan(s.salary_average) THEN NULL ELSE s.salary_average END AS p,
+         t.salary_average AS y
+  FROM submissions s JOIN salary_truth t ON s.ID = t.ID
+), u AS (
+  SELECT student_id, submitted_at, count(*) AS rows,
+    CASE WHEN bool_or(p IS NULL) THEN NULL
+         WHEN count(*) FILTER (WHERE y <> 0) = 0 THEN 0.0
+         ELSE 100 * sqrt(sum(CASE WHEN y <> 0 THEN ((y - p) / y) ^ 2 END)
+                         / count(*) FILTER (WHERE y <> 0)) END AS rmspe
+  FROM m GROUP BY student_id, submitted_at
+)
+SELECT student_id, submitted_at,
+  CAST(row_number() OVER (PARTITION BY student_id ORDER BY submitted_at) AS INTEGER) AS upload_no,
+  rows, rmspe,
+  rmspe - last_value(rmspe IGNORE NULLS) OVER (PARTITION BY student_id ORDER BY submitted_at
+                                              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS change,
+  submitted_at > TIMESTAMP '2026-03-14 23:59:59' AS late
+FROM u
+"""
+
+UPLOAD_TIMELINE_SQL = """
+SELECT student_id, CAST(submitted_at AS DATE) AS day, count(DISTINCT submitted_at) AS uploads,
+  count(*) AS rows, count(*) FILTER (WHERE ID IN (SELECT ID FROM salary_truth)) AS matched,
+  count(*) FILTER (WHERE submitted_at > TIMESTAMP '2026-03-14 23:59:59') / count(*) AS late_share
+FROM submissions GROUP BY student_id, CAST(submitted_at AS DATE)
+"""

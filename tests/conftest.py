@@ -6,6 +6,7 @@ comes from the ``TEST_DATA_DIR`` environment variable.
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 import tempfile
@@ -76,6 +77,8 @@ def _norm(v):
         return tuple(sorted((k, _norm(x)) for k, x in v.items()))
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        return datetime.datetime(v.year, v.month, v.day)
     return v
 
 

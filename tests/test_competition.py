@@ -21,6 +21,8 @@ CASES = [
     ("comparison", C.performance_comparison, C.PERFORMANCE_COMPARISON_SQL, ["student_id"]),
     ("report", C.entrant_report, C.ENTRANT_REPORT_SQL, ["student_id"]),
     ("best_upload", C.select_best_upload, C.SELECT_BEST_UPLOAD_SQL, ["student_id"]),
+    ("upload_trend", C.upload_trend, C.UPLOAD_TREND_SQL, ["student_id", "submitted_at"]),
+    ("upload_timeline", C.upload_timeline, C.UPLOAD_TIMELINE_SQL, ["student_id", "day"]),
 ]
 
 
