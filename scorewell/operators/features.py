@@ -79,14 +79,25 @@ def row_sample_std(cols: list[str]) -> Column:
     return F.when(n > 1, F.sqrt(ss / (n - 1)))
 
 
-def column_medians(df: DataFrame, cols: list[str]) -> dict[str, float | None]:
-    """Interpolated median of each column in one aggregate (a small dict).
-
-    Used on columns copied from a dimension table, whose distinct values are
-    bounded by that table, so each median's buffer stays small.
+def column_medians(df: DataFrame, cols: list[str], bounded: bool = False) -> dict[str, float | None]:
+    """Exact interpolated median of each column (a small dict for the driver).
+
+    ``bounded=True`` is for columns whose values come from a dimension table
+    (cost prices and what is derived from them): their distinct values are
+    bounded by that table, so one ``F.median`` aggregate is cheap and small.
+    Otherwise the columns are unpivoted into (column, value) rows and each
+    median comes from ``exact_group_median``, which never holds a whole
+    column's values in one task. A column of nulls gives None.
     """
-    row = df.agg(*[F.median(c).alias(c) for c in cols]).collect()[0]
-    return {c: row[c] for c in cols}
+    from scorewell.operators.quantiles import exact_group_median
+    if bounded:
+        row = df.agg(*[F.median(c).alias(c) for c in cols]).collect()[0]
+        return {c: row[c] for c in cols}
+    cells = F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("v"))
+                                for c in cols]))
+    long = df.select(cells.alias("e")).select("e.column", "e.v")
+    got = {r["column"]: r["median"] for r in exact_group_median(long, ["column"], "v").collect()}
+    return {c: got.get(c) for c in cols}
 
 
 def fill_with(df: DataFrame, values: dict[str, float | None]) -> DataFrame:
@@ -100,7 +111,7 @@ def fill_with(df: DataFrame, values: dict[str, float | None]) -> DataFrame:
 
 def filled_costs(costs: DataFrame) -> DataFrame:
     """Cost rows with each null price replaced by its column's median."""
-    return fill_with(costs, column_medians(costs, COST_COLUMNS))
+    return fill_with(costs, column_medians(costs, COST_COLUMNS, bounded=True))
 
 
 def cost_indices(costs: DataFrame) -> DataFrame:
@@ -133,7 +144,7 @@ def state_medians(costs: DataFrame, columns: list[str]) -> DataFrame:
     median of that column's non-null state medians."""
     keyed = costs.where(F.col("country").isNotNull() & F.col("state").isNotNull())
     per_state = keyed.groupBy("country", "state").agg(*[F.median(c).alias(c) for c in columns])
-    return fill_with(per_state, column_medians(per_state, columns))
+    return fill_with(per_state, column_medians(per_state, columns, bounded=True))
 
 
 def state_rollup_enrich(rows: DataFrame, costs: DataFrame, columns: list[str]) -> DataFrame:
@@ -268,14 +279,19 @@ def one_hot(column: Column, levels: list[str]) -> Column:
 
 @dataclass
 class MedianScaler:
-    """Median fill, then centre and divide by the population deviation (0 -> 1)."""
+    """Median fill, then centre and divide by the population deviation (0 -> 1).
+
+    ``bounded`` as in ``column_medians``: set it when every column's values
+    come from a dimension table.
+    """
     columns: list[str]
     medians: dict[str, float | None] | None = None
     means: dict[str, float | None] | None = None
     sds: dict[str, float] | None = None
+    bounded: bool = False
 
     def fit(self, train: DataFrame) -> MedianScaler:
-        self.medians = column_medians(train, self.columns)
+        self.medians = column_medians(train, self.columns, self.bounded)
         filled = fill_with(train, self.medians)
         row = filled.agg(*[F.avg(c).alias(f"m_{c}") for c in self.columns],
                          *[F.stddev_pop(c).alias(f"s_{c}") for c in self.columns]).collect()[0]

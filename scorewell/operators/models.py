@@ -34,7 +34,7 @@ def tree_feature_frames(train: DataFrame, test: DataFrame | None, costs: DataFra
     their other columns; the fit sees training rows only.
     """
     tr = FE.cost_enrich(train, costs)
-    medians = FE.column_medians(tr, COST_COLUMNS)
+    medians = FE.column_medians(tr, COST_COLUMNS, bounded=True)
     fallback = {c: (0.0 if v is None else v) for c, v in medians.items()}
     enc = FE.FrequencyEncoder("role").fit(train)
 

@@ -58,7 +58,8 @@ def median_impute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill test rows' city prices with medians fitted on joined training rows."""
     costs = _t(spark, data_dir, "cost_of_living")
     train = FE.cost_enrich(FE.labelled(_t(spark, data_dir, "salary_train")), costs)
-    medians = FE.column_medians(train, COST_COLUMNS)
+    # Prices come from the cost table, so their distinct values are bounded by it.
+    medians = FE.column_medians(train, COST_COLUMNS, bounded=True)
     test = FE.cost_enrich(_t(spark, data_dir, "salary_test"), costs)
     return FE.fill_with(test, medians).select("ID", *COST_COLUMNS)
 
@@ -95,7 +96,7 @@ def model_matrix(train: DataFrame, test: DataFrame, costs: DataFrame,
     """
     tr = FE.state_rollup_enrich(train, costs, columns)
     te = FE.state_rollup_enrich(test, costs, columns)
-    scaler = FE.MedianScaler(columns).fit(tr)
+    scaler = FE.MedianScaler(columns, bounded=True).fit(tr)
     roles = FE.sorted_levels(tr, "role", missing="missing")
     countries = FE.sorted_levels(tr, "country", missing="missing")
 
@@ -155,7 +156,7 @@ def kfold_assign(spark: SparkSession, data_dir: str, seed: int = 42, folds: int
 
 def cost_pca(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     costs = _t(spark, data_dir, "cost_of_living")
-    medians = FE.column_medians(costs, COST_COLUMNS)
+    medians = FE.column_medians(costs, COST_COLUMNS, bounded=True)
     kept = [c for c in COST_COLUMNS if medians[c] is not None]
     filled = FE.fill_with(costs, medians)
     pca = CentredPCA(kept, k).fit(filled)
@@ -167,7 +168,7 @@ def cost_pca(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
 def city_clusters(spark: SparkSession, data_dir: str, k: int = 8, starts: int = 10) -> DataFrame:
     """Cost cluster of every cost row (median-filled prices, best of ``starts`` runs)."""
     costs = _t(spark, data_dir, "cost_of_living")
-    medians = FE.column_medians(costs, COST_COLUMNS)
+    medians = FE.column_medians(costs, COST_COLUMNS, bounded=True)
     kept = [c for c in COST_COLUMNS if medians[c] is not None]
     filled = FE.fill_with(costs, medians)
     model, _ = best_kmeans(filled, kept, k=k, starts=starts)
@@ -197,7 +198,9 @@ def enhanced_frames(train: DataFrame, test: DataFrame | list[DataFrame], costs:
     idx = FE.broadcast_if_small(FE.cost_indices(costs))
     tr = FE.null_safe_left_join(train, idx, FE.LOCATION)
     outs = [FE.null_safe_left_join(o, idx, FE.LOCATION) for o in others]
-    medians = FE.column_medians(tr, ENHANCED_COST)
+    # Cost indices, shares and their products take values from the cost and
+    # category tables, so their distinct values are bounded by those tables.
+    medians = FE.column_medians(tr, ENHANCED_COST, bounded=True)
     tr, outs = FE.fill_with(tr, medians), [FE.fill_with(o, medians) for o in outs]
     for col in ["role", "country", "state"]:
         enc = FE.FrequencyEncoder(col).fit(train)
@@ -214,7 +217,7 @@ def enhanced_frames(train: DataFrame, test: DataFrame | list[DataFrame], costs:
         })
 
     tr, outs = derive(tr), [derive(o) for o in outs]
-    late = FE.column_medians(tr, ENHANCED_FEATURES)
+    late = FE.column_medians(tr, ENHANCED_FEATURES, bounded=True)
     tr, outs = FE.fill_with(tr, late), [FE.fill_with(o, late) for o in outs]
     return tr, (outs if many else outs[0])
 

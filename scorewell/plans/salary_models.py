@@ -125,13 +125,14 @@ def tree_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 # Neural regressors
 # --------------------------------------------------------------------------
 
-def scaled_frames(tr: DataFrame, others: list[DataFrame], cols: list[str], label: str = LABEL):
+def scaled_frames(tr: DataFrame, others: list[DataFrame], cols: list[str], label: str = LABEL,
+                  bounded: bool = False):
     """Standardise ``cols`` and the label with training statistics.
 
     Returns (train frame, other frames, (label mean, label deviation)); each
     frame gains ``features`` (array) and, where labelled, ``y``.
     """
-    scaler = FE.MedianScaler(cols).fit(tr)
+    scaler = FE.MedianScaler(cols, bounded=bounded).fit(tr)
     stats = tr.agg(F.avg(label).alias("m"), F.stddev_pop(label).alias("s")).collect()[0]
     mu, sd = stats.m, (stats.s or 1.0)
 
@@ -147,7 +148,7 @@ def scaled_frames(tr: DataFrame, others: list[DataFrame], cols: list[str], label
 def _mlp_frames(spark: SparkSession, data_dir: str, with_test: bool = True):
     train, test, costs, _ = _inputs(spark, data_dir)
     tr, te, cols = M.tree_feature_frames(train, test if with_test else None, costs)
-    tr_s, others, scale = scaled_frames(tr, [te] if with_test else [], cols)
+    tr_s, others, scale = scaled_frames(tr, [te] if with_test else [], cols, bounded=True)
     return tr_s, (others[0] if with_test else None), cols, scale
 
 
@@ -224,7 +225,7 @@ def linear_design(fit_rows: DataFrame, apply_rows: list[DataFrame], costs: DataF
                   cols: list[str]) -> tuple[DataFrame, list[DataFrame]]:
     """Engineered cost and share features, standardised, all fitted on ``fit_rows``."""
     tr, others = SF.enhanced_frames(fit_rows, list(apply_rows), costs)
-    scaler = FE.MedianScaler(cols).fit(tr)
+    scaler = FE.MedianScaler(cols, bounded=True).fit(tr)
 
     def prep(df: DataFrame) -> DataFrame:
         return df.withColumn("features", F.array(*[scaler.scaled(c) for c in cols]))
@@ -320,13 +321,14 @@ def pca_design(fit_rows: DataFrame, apply_rows: list[DataFrame], costs: DataFram
     from scorewell.operators.unsupervised import CentredPCA
     tr = FE.state_rollup_enrich(fit_rows, costs, columns)
     others = [FE.state_rollup_enrich(r, costs, columns) for r in apply_rows]
-    medians = {c: (0.0 if v is None else v) for c, v in FE.column_medians(tr, columns).items()}
+    medians = {c: (0.0 if v is None else v)
+               for c, v in FE.column_medians(tr, columns, bounded=True).items()}
     tr, others = FE.fill_with(tr, medians), [FE.fill_with(o, medians) for o in others]
     pca = CentredPCA(columns, k).fit(tr)
     pcs = [f"pc_{i}" for i in range(1, len(pca.components) + 1)]
     tr = tr.select("*", *pca.project("pc_"))
     others = [o.select("*", *pca.project("pc_")) for o in others]
-    scaler = FE.MedianScaler(pcs).fit(tr)
+    scaler = FE.MedianScaler(pcs, bounded=True).fit(tr)
     roles = FE.sorted_levels(tr, "role", missing="missing")
     countries = FE.sorted_levels(tr, "country", missing="missing")
 
@@ -531,7 +533,7 @@ def stack_features(train: DataFrame, rows: list[DataFrame], costs: DataFrame, fa
 
     tr = build(train)
     others = [build(r) for r in rows]
-    scaler = FE.MedianScaler(STACK_NUMERIC).fit(tr)
+    scaler = FE.MedianScaler(STACK_NUMERIC, bounded=True).fit(tr)
 
     def prep(df: DataFrame) -> DataFrame:
         return df.withColumn("features", F.concat(F.array(*[scaler.scaled(c) for c in STACK_NUMERIC]),
