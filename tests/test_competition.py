@@ -69,8 +69,7 @@ def test_tier_bounds_are_inclusive(spark):
 
 def test_penalties_compound(spark):
     late = dt.datetime(2026, 3, 15)
-    # Every prediction -5 against truth 10/0.5 gives base RMSPE 10 only with a
-    # chosen truth; use the expression directly instead.
+    # All four factors on a base RMSPE of 10, through the expression itself.
     from scorewell.functions.grades import penalty_rmspe
     df = spark.createDataFrame([(10.0, True, True, True, True), (10.0, False, False, False, False)],
                                "r double, a boolean, b boolean, c boolean, d boolean")
