@@ -61,6 +61,15 @@ def majority_vote(cases: DataFrame, labels_col: str = "labels") -> DataFrame:
 # Point tables
 # --------------------------------------------------------------------------
 
+def stack_labelled(frames: dict[str, DataFrame], label: str = "label") -> DataFrame:
+    """Bag union of row sets by column name, each tagged with its label."""
+    out = None
+    for name, df in frames.items():
+        tagged = df.withColumn(label, F.lit(name))
+        out = tagged if out is None else out.unionByName(tagged, allowMissingColumns=True)
+    return out
+
+
 def usable_points(points: DataFrame, width: int | None = None) -> Column:
     """Features present and free of nulls (and of ``width`` when given)."""
     f = F.col("features")

@@ -110,3 +110,48 @@ def running_sum(events: DataFrame, key: str = "user_id", ts: str = "ts", value:
     joined = null_safe_left_join(per_ts, offsets, [key, "_b"], how="inner")
     return joined.select(key, ts, "value_sum",
                          (F.col("_off") + F.sum("value_sum").over(within)).alias("running_value"))
+
+
+def grid_expand(xs: list[float], ys: list[float], spark, x: str = "x", y: str = "y") -> DataFrame:
+    """Every (x, y) pair of two axes, generated in-row (no join)."""
+    row = spark.range(1).select(F.array(*[F.lit(float(v)) for v in xs]).alias("_xs"),
+                                F.array(*[F.lit(float(v)) for v in ys]).alias("_ys"))
+    return row.select(F.explode("_xs").alias(x), "_ys").select(x, F.explode("_ys").alias(y))
+
+
+def axis_gradient(grid: DataFrame, along: str, across: str, z: str, out: str) -> DataFrame:
+    """Derivative of ``z`` along one axis, per line of the other axis.
+
+    Second-order differences inside (spacing taken from the coordinates, so
+    uneven steps are handled) and one-sided differences at both ends; a line
+    with one point gets null. Each window holds one grid line.
+    """
+    w = Window.partitionBy(across).orderBy(along)
+    x0, x1, x2 = F.lag(along).over(w), F.col(along), F.lead(along).over(w)
+    z0, z1, z2 = F.lag(z).over(w), F.col(z), F.lead(z).over(w)
+    hd, hs = x1 - x0, x2 - x1
+    inner = (hd * hd * z2 - hs * hs * z0 + (hs * hs - hd * hd) * z1) / (hs * hd * (hd + hs))
+    value = (F.when(x0.isNull() & x2.isNull(), F.lit(None).cast("double"))
+             .when(x0.isNull(), (z2 - z1) / hs)
+             .when(x2.isNull(), (z1 - z0) / hd)
+             .otherwise(inner))
+    return grid.withColumn(out, value)
+
+
+def event_grid(events: DataFrame, ts: str = "ts", value: str = "value") -> DataFrame:
+    """Mean event value on a (day, hour) grid covering every day and hour seen,
+    with its gradient along both axes; cells without events are null."""
+    rows = events.where(F.col(ts).isNotNull()).select(
+        F.datediff(F.to_date(ts), F.lit("1970-01-01")).alias("day"), F.hour(ts).alias("hour"),
+        F.col(value).alias("v"))
+    cells = rows.groupBy("day", "hour").agg(F.avg("v").alias("mean_value"), F.count(F.lit(1)).alias("n"))
+    span = rows.agg(F.min("day").alias("d0"), F.max("day").alias("d1"))
+    axes = span.where(F.col("d0").isNotNull()).select(
+        F.explode(F.sequence("d0", "d1")).alias("day")).select(
+        "day", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"))
+    grid = axes.join(cells, ["day", "hour"], "left").withColumn(
+        "n", F.coalesce("n", F.lit(0)).cast("long"))
+    grid = axis_gradient(grid, "hour", "day", "mean_value", "d_hour")
+    grid = axis_gradient(grid, "day", "hour", "mean_value", "d_day")
+    return grid.select(F.date_add(F.lit("1970-01-01").cast("date"), F.col("day")).alias("date"),
+                       "hour", "n", "mean_value", "d_hour", "d_day")

@@ -71,3 +71,14 @@ def nan_to_null(col: Column | str) -> Column:
     """NaN means missing in uploaded predictions; Spark needs it as NULL."""
     c = F.col(col) if isinstance(col, str) else col
     return F.when(~F.isnan(c), c)
+
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
+    """CSV with a header row; an empty field is missing.
+
+    Pass a schema wherever it is known: inference costs a pass over the data
+    and turns a column of numeric-looking IDs into numbers.
+    """
+    reader = spark.read.option("header", True).option("emptyValue", None).option("nullValue", "")
+    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
+    return reader.csv(path)
