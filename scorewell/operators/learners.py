@@ -263,5 +263,5 @@ def knn_classify(points: DataFrame, k: int = 7, kind: str = "movies",
            .groupBy("qid").agg(F.array_sort(F.collect_list(F.struct("rn", "label"))).alias("top")))
     vote = majority_label(F.transform("top", lambda t: t["label"]))
     voted = top.select("qid", vote["label"].alias("label"), vote["votes"].alias("votes"))
-    return all_queries.join(voted, "qid", "left").select(
+    return all_queries.where("usable").join(voted, "qid", "left").select(
         F.col("qid").alias("point_id"), "dataset_id", "label", "votes")

@@ -268,7 +268,8 @@ WITH t AS (
 c AS (SELECT point_id, dataset_id, label, count(*) AS cnt, min(rn) AS first FROM k GROUP BY ALL),
 b AS (SELECT *, row_number() OVER (PARTITION BY point_id ORDER BY cnt DESC, first) AS w FROM c)
 SELECT q.point_id, q.dataset_id, b.label, CAST(b.cnt AS INTEGER) AS votes
-FROM (SELECT point_id, dataset_id FROM labelled_points WHERE kind = 'movies' AND split = 'query') q
+FROM (SELECT point_id, dataset_id FROM labelled_points WHERE kind = 'movies' AND split = 'query'
+        AND features IS NOT NULL AND len(features) = 2 AND list_count(features) = 2) q
 LEFT JOIN b ON q.point_id = b.point_id AND b.w = 1
 """
 
