@@ -139,17 +139,25 @@ def cost_enrich(rows: DataFrame, costs: DataFrame, columns: list[str] | None = N
     return null_safe_left_join(rows, right, LOCATION)
 
 
-def state_medians(costs: DataFrame, columns: list[str]) -> DataFrame:
-    """Per (country, state) median of each column; a null median becomes the
-    median of that column's non-null state medians."""
+def state_medians(costs: DataFrame, columns: list[str], fill_from: str = "states") -> DataFrame:
+    """Per (country, state) median of each column.
+
+    A state median that is null (no values) becomes the median of that
+    column's non-null state medians (``fill_from="states"``) or of the raw
+    cost rows (``fill_from="rows"``).
+    """
+    if fill_from not in ("states", "rows"):
+        raise ValueError("fill_from is 'states' or 'rows'")
     keyed = costs.where(F.col("country").isNotNull() & F.col("state").isNotNull())
     per_state = keyed.groupBy("country", "state").agg(*[F.median(c).alias(c) for c in columns])
-    return fill_with(per_state, column_medians(per_state, columns, bounded=True))
+    source = per_state if fill_from == "states" else costs
+    return fill_with(per_state, column_medians(source, columns, bounded=True))
 
 
-def state_rollup_enrich(rows: DataFrame, costs: DataFrame, columns: list[str]) -> DataFrame:
+def state_rollup_enrich(rows: DataFrame, costs: DataFrame, columns: list[str],
+                        fill_from: str = "states") -> DataFrame:
     """Attach state medians by exact (country, state); unmatched rows get nulls."""
-    medians = state_medians(costs, columns)
+    medians = state_medians(costs, columns, fill_from)
     return rows.join(broadcast_if_small(medians), ["country", "state"], "left")
 
 

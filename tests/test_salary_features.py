@@ -161,3 +161,15 @@ def test_cost_enrich_keeps_duplicate_keys(spark):
     costs = spark.createDataFrame(
         [("X", None, "c", *([1.0] * 24)), ("X", None, "c", *([2.0] * 24))], SCHEMAS["cost_of_living"])
     assert FE.cost_enrich(train, costs).count() == 2
+
+
+def test_state_median_fill_sources(spark):
+    rows = [("X", "a", "c1", 1.0), ("X", "a", "c2", 3.0), ("X", "b", "c3", None),
+            ("Y", "c", "c4", 10.0), ("Y", None, "c5", 100.0)]
+    costs = spark.createDataFrame(rows, "country string, state string, city string, col_1 double")
+    by_states = {(r.country, r.state): r.col_1 for r in FE.state_medians(costs, ["col_1"]).collect()}
+    by_rows = {(r.country, r.state): r.col_1
+               for r in FE.state_medians(costs, ["col_1"], fill_from="rows").collect()}
+    assert by_states[("X", "b")] == 6.0        # median of state medians 2 and 10
+    assert by_rows[("X", "b")] == 6.5          # median of 1, 3, 10, 100
+    assert by_states[("X", "a")] == by_rows[("X", "a")] == 2.0
