@@ -246,15 +246,17 @@ class FrequencyEncoder:
     count_default: float = 10.0
 
     def fit(self, train: DataFrame) -> FrequencyEncoder:
-        c = F.col(self.column)
-        per = train.where(c.isNotNull()).groupBy(c.alias("value")).agg(
-            F.count(F.lit(1)).alias("n"))
+        # One grouped pass: per-value counts, with the null group kept so the
+        # total row count comes from the same (small, cached) table.
+        per = train.groupBy(F.col(self.column).alias("value")).agg(
+            F.count(F.lit(1)).alias("n")).persist()
+        seen = per.where(F.col("value").isNotNull())
         if self.counts:
-            self.shares = per.select("value", F.col("n").alias("share"))
+            self.shares = seen.select("value", F.col("n").alias("share"))
             self.default = self.count_default
         else:
-            n_rows = train.count()
-            self.shares = per.select("value", (F.col("n") / F.lit(n_rows)).alias("share"))
+            n_rows = per.agg(F.sum("n")).collect()[0][0] or 0
+            self.shares = seen.select("value", (F.col("n") / F.lit(max(n_rows, 1))).alias("share"))
             self.default = self.shares.agg(F.median("share")).collect()[0][0]
         return self
 
