@@ -130,6 +130,27 @@ def salary_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     return med.select("country", "state", F.col("median").alias("median_salary"), "n")
 
 
+def city_salary_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median training salary of each city over its cost index, ranked.
+
+    The exact median per (country, state, city) is computed without
+    gathering a city in one task; the cost index is the row median of the
+    city's median-filled prices (several cost rows for one city are
+    averaged). Cities without a cost row get a null index and rank last.
+    """
+    train = FE.labelled(_t(spark, data_dir, "salary_train")).where(
+        F.col("country").isNotNull() & F.col("state").isNotNull() & F.col("city").isNotNull())
+    med = exact_group_median(train, FE.LOCATION, "salary_average")
+    index = FE.cost_index_table(_t(spark, data_dir, "cost_of_living")).groupBy(*FE.LOCATION).agg(
+        F.avg("col_index").alias("col_index"))
+    joined = med.join(FE.broadcast_if_small(index), FE.LOCATION, "left")
+    ratio = F.when(F.col("col_index") > 0, F.col("median") / F.col("col_index"))
+    ranked = joined.select(*FE.LOCATION, "n", F.col("median").alias("median_salary"), "col_index",
+                           ratio.alias("salary_per_cost"))
+    order = Window.orderBy(F.col("salary_per_cost").desc_nulls_last())
+    return ranked.withColumn("rank", F.rank().over(order).cast("int"))
+
+
 def approx_salary_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
     """Sketch quartiles per role (rank error at most n / accuracy)."""
     train = FE.labelled(_t(spark, data_dir, "salary_train"))
@@ -387,6 +408,25 @@ WHERE salary_average IS NOT NULL AND country IS NOT NULL AND state IS NOT NULL
 GROUP BY country, state
 """
 
+CITY_SALARY_INDEX_SQL = f"""
+WITH f AS (SELECT country, state, city, {_FILLED24} FROM cost_of_living),
+x AS (
+  SELECT country, state, city, avg(list_median([{", ".join(f"col_{i}" for i in range(1, 25))}])) AS col_index
+  FROM f GROUP BY country, state, city
+), m AS (
+  SELECT country, state, city, count(*) AS n, median(salary_average) AS median_salary
+  FROM salary_train
+  WHERE salary_average IS NOT NULL AND country IS NOT NULL AND state IS NOT NULL AND city IS NOT NULL
+  GROUP BY country, state, city
+), j AS (
+  SELECT m.*, x.col_index, CASE WHEN x.col_index > 0 THEN m.median_salary / x.col_index END AS salary_per_cost
+  FROM m LEFT JOIN x ON m.country = x.country AND m.state = x.state AND m.city = x.city
+)
+SELECT country, state, city, n, median_salary, col_index, salary_per_cost,
+  CAST(rank() OVER (ORDER BY salary_per_cost DESC NULLS LAST) AS INTEGER) AS rank
+FROM j
+"""
+
 ROLE_SHARES_SQL = """
 SELECT role, count(*) AS n, count(*) / sum(count(*)) OVER () AS share
 FROM salary_train WHERE role IS NOT NULL GROUP BY role

@@ -26,6 +26,7 @@ CASES = [
     ("enrichment_coverage", S.enrichment_coverage, S.ENRICHMENT_COVERAGE_SQL, ["level"]),
     ("salary_medians", S.salary_medians, S.SALARY_MEDIANS_SQL, ["country", "state"]),
     ("role_shares", S.role_shares, S.ROLE_SHARES_SQL, ["role"]),
+    ("city_salary_index", S.city_salary_index, S.CITY_SALARY_INDEX_SQL, ["country", "state", "city"]),
 ]
 
 
