@@ -116,3 +116,16 @@ def test_networks_learn_a_planted_signal(spark):
     for st in states:
         mse = float(((NN.predict(st.best, st.sizes, X) - y) ** 2).mean())
         assert mse < 0.1 * y.var()
+
+
+def test_early_stopped_boosting_law_and_rounds(spark, sf_dir, median_rmspe):
+    pdf = _check_law(spark, sf_dir, SM.boosting_early_stop(spark, sf_dir), "prediction", median_rmspe)
+    assert pdf.rounds.nunique() == 1 and 1 <= int(pdf.rounds.iloc[0]) <= 1000
+
+
+def test_pca_ridge_law(spark, sf_dir, median_rmspe):
+    _check_law(spark, sf_dir, SM.salary_pca_ridge(spark, sf_dir), "salary_average", median_rmspe)
+
+
+def test_linear_cv_law_and_floor(spark, sf_dir, median_rmspe):
+    _check_law(spark, sf_dir, SM.salary_linear_cv(spark, sf_dir), "salary_average", median_rmspe, 1000.0)
