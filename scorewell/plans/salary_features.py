@@ -151,6 +151,25 @@ def city_salary_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.withColumn("rank", F.rank().over(order).cast("int"))
 
 
+def role_salary_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median salary of each role in each country against the country median.
+
+    Both medians are exact and computed without gathering a group in one
+    task; gap = role median / country median - 1 (null when the country
+    median is 0). Rows without a role are left out of the role medians but
+    count in the country median.
+    """
+    train = FE.labelled(_t(spark, data_dir, "salary_train")).where(F.col("country").isNotNull())
+    per_role = exact_group_median(train.where(F.col("role").isNotNull()), ["country", "role"],
+                                  "salary_average")
+    per_country = exact_group_median(train, ["country"], "salary_average").select(
+        "country", F.col("median").alias("country_median"))
+    joined = per_role.join(per_country, "country")
+    return joined.select(
+        "country", "role", "n", F.col("median").alias("role_median"), "country_median",
+        F.when(F.col("country_median") != 0, F.col("median") / F.col("country_median") - 1).alias("gap"))
+
+
 def approx_salary_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
     """Sketch quartiles per role (rank error at most n / accuracy)."""
     train = FE.labelled(_t(spark, data_dir, "salary_train"))
@@ -427,6 +446,16 @@ SELECT country, state, city, n, median_salary, col_index, salary_per_cost,
 FROM j
 """
 
+ROLE_SALARY_GAP_SQL = """
+WITH t AS (SELECT * FROM salary_train WHERE salary_average IS NOT NULL AND country IS NOT NULL),
+r AS (SELECT country, role, count(*) AS n, median(salary_average) AS role_median
+      FROM t WHERE role IS NOT NULL GROUP BY country, role),
+c AS (SELECT country, median(salary_average) AS country_median FROM t GROUP BY country)
+SELECT r.country, r.role, r.n, r.role_median, c.country_median,
+  CASE WHEN c.country_median <> 0 THEN r.role_median / c.country_median - 1 END AS gap
+FROM r JOIN c ON r.country = c.country
+"""
+
 ROLE_SHARES_SQL = """
 SELECT role, count(*) AS n, count(*) / sum(count(*)) OVER () AS share
 FROM salary_train WHERE role IS NOT NULL GROUP BY role

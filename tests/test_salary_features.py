@@ -27,6 +27,7 @@ CASES = [
     ("salary_medians", S.salary_medians, S.SALARY_MEDIANS_SQL, ["country", "state"]),
     ("role_shares", S.role_shares, S.ROLE_SHARES_SQL, ["role"]),
     ("city_salary_index", S.city_salary_index, S.CITY_SALARY_INDEX_SQL, ["country", "state", "city"]),
+    ("role_salary_gap", S.role_salary_gap, S.ROLE_SALARY_GAP_SQL, ["country", "role"]),
 ]
 
 
