@@ -168,7 +168,9 @@ def fit_per_dataset(train: DataFrame, model: DescentModel,
     if not big_ids:
         return local
     big = sized.where(F.col("dataset_id").isin(big_ids)).drop("_n").persist()
-    return local.unionByName(_fit_distributed(big, model, big_ids))
+    fitted = _fit_distributed(big, model, big_ids)
+    big.unpersist()
+    return local.unionByName(fitted)
 
 
 def _fit_distributed(rows: DataFrame, model: DescentModel, ids: list[int]) -> DataFrame:
