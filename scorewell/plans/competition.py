@@ -260,3 +260,26 @@ SELECT student_id, CAST(submitted_at AS DATE) AS day, count(DISTINCT submitted_a
   count(*) FILTER (WHERE submitted_at > TIMESTAMP '2026-03-14 23:59:59') / count(*) AS late_share
 FROM submissions GROUP BY student_id, CAST(submitted_at AS DATE)
 """
+
+RMSPE_BOX_STATS_SQL = """
+WITH m AS (
+  SELECT s.student_id, CASE WHEN isnan(s.salary_average) THEN NULL ELSE s.salary_average END AS p,
+         t.salary_average AS y
+  FROM submissions s JOIN salary_truth t ON s.ID = t.ID
+), a AS (
+  SELECT student_id,
+    CASE WHEN bool_or(p IS NULL) THEN NULL
+         WHEN count(*) FILTER (WHERE y <> 0) = 0 THEN 0.0
+         ELSE 100 * sqrt(sum(CASE WHEN y <> 0 THEN ((y - p) / y) ^ 2 END)
+                         / count(*) FILTER (WHERE y <> 0)) END AS x
+  FROM m GROUP BY student_id
+), v AS (SELECT x FROM a WHERE x IS NOT NULL),
+q AS (SELECT count(*) AS n, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS med,
+             quantile_cont(x, 0.75) AS q3 FROM v)
+SELECT q.n, q.q1, q.med AS median, q.q3,
+  (SELECT min(x) FROM v WHERE x >= q.q1 - 1.5 * (q.q3 - q.q1)) AS lower_whisker,
+  (SELECT max(x) FROM v WHERE x <= q.q3 + 1.5 * (q.q3 - q.q1)) AS upper_whisker,
+  CASE WHEN q.n > 0 THEN (SELECT count(*) FROM v WHERE x < q.q1 - 1.5 * (q.q3 - q.q1)
+                                                 OR x > q.q3 + 1.5 * (q.q3 - q.q1)) END AS outliers
+FROM q
+"""

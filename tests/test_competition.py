@@ -23,6 +23,7 @@ CASES = [
     ("best_upload", C.select_best_upload, C.SELECT_BEST_UPLOAD_SQL, ["student_id"]),
     ("upload_trend", C.upload_trend, C.UPLOAD_TREND_SQL, ["student_id", "submitted_at"]),
     ("upload_timeline", C.upload_timeline, C.UPLOAD_TIMELINE_SQL, ["student_id", "day"]),
+    ("box_stats", C.rmspe_box_stats, C.RMSPE_BOX_STATS_SQL, ["n"]),
 ]
 
 
