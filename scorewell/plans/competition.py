@@ -283,3 +283,31 @@ SELECT q.n, q.q1, q.med AS median, q.q3,
                                                  OR x > q.q3 + 1.5 * (q.q3 - q.q1)) END AS outliers
 FROM q
 """
+
+RMSPE_HISTOGRAM_SQL = """
+WITH m AS (
+  SELECT s.student_id, CASE WHEN isnan(s.salary_average) THEN NULL ELSE s.salary_average END AS p,
+         t.salary_average AS y
+  FROM submissions s JOIN salary_truth t ON s.ID = t.ID
+), a AS (
+  SELECT student_id,
+    CASE WHEN bool_or(p IS NULL) THEN NULL
+         WHEN count(*) FILTER (WHERE y <> 0) = 0 THEN 0.0
+         ELSE 100 * sqrt(sum(CASE WHEN y <> 0 THEN ((y - p) / y) ^ 2 END)
+                         / count(*) FILTER (WHERE y <> 0)) END AS x
+  FROM m GROUP BY student_id
+), v AS (SELECT x FROM a WHERE x IS NOT NULL),
+e AS (SELECT min(x) AS lo0, max(x) AS hi0, count(*) AS cnt FROM v),
+g AS (SELECT CAST(t.b AS INTEGER) AS bin, e.lo0, e.hi0 FROM e, range(1, 21) AS t(b) WHERE e.cnt > 0),
+c AS (
+  SELECT CASE WHEN e.hi0 = e.lo0 THEN 1
+              ELSE least(20, CAST(floor((v.x - e.lo0) / ((e.hi0 - e.lo0) / 20)) AS INTEGER) + 1) END AS bin,
+         count(*) AS n
+  FROM v, e GROUP BY 1
+)
+SELECT g.bin,
+  CASE WHEN g.hi0 = g.lo0 THEN g.lo0 ELSE g.lo0 + (g.bin - 1) * ((g.hi0 - g.lo0) / 20) END AS lo,
+  CASE WHEN g.hi0 = g.lo0 THEN g.lo0 ELSE g.lo0 + g.bin * ((g.hi0 - g.lo0) / 20) END AS hi,
+  coalesce(c.n, 0) AS n
+FROM g LEFT JOIN c ON g.bin = c.bin
+"""
