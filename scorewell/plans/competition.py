@@ -311,3 +311,12 @@ SELECT g.bin,
   coalesce(c.n, 0) AS n
 FROM g LEFT JOIN c ON g.bin = c.bin
 """
+
+SCORING_DASHBOARD_SQL = f"""
+WITH res AS ({SCORE_SUBMISSIONS_SQL})
+SELECT (SELECT student_id FROM res WHERE rmspe IS NOT NULL ORDER BY rmspe, student_id LIMIT 1) AS winner,
+  min(rmspe) AS winner_rmspe, min(rmspe) AS best_rmspe, median(rmspe) AS median_rmspe,
+  max(rmspe) AS worst_rmspe, count(*) FILTER (WHERE competition_score < 1) AS beating_baseline,
+  count(*) AS entrants
+FROM res
+"""

@@ -25,6 +25,7 @@ CASES = [
     ("upload_timeline", C.upload_timeline, C.UPLOAD_TIMELINE_SQL, ["student_id", "day"]),
     ("box_stats", C.rmspe_box_stats, C.RMSPE_BOX_STATS_SQL, ["n"]),
     ("histogram", C.rmspe_histogram, C.RMSPE_HISTOGRAM_SQL, ["bin"]),
+    ("dashboard", C.scoring_dashboard, C.SCORING_DASHBOARD_SQL, ["entrants"]),
 ]
 
 
