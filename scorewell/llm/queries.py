@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scorewell.llm.near_copies import near_copy_groups
 from scorewell.llm.packing import pack_documents
+from scorewell.llm.token_files import read_token_files, write_token_files
+from scorewell.session import run_folder
 from scorewell.sources.tables import table_path
 
 
@@ -18,3 +21,16 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     pieces = pack_documents(_documents(spark, data_dir))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset")
+
+
+def encoded_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as compressed token files; what the files then hold of each."""
+    folder = run_folder(spark, "token_files")
+    write_token_files(_documents(spark, data_dir), folder)
+    return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint of each document, and the first document of its group of near copies."""
+    groups = near_copy_groups(_documents(spark, data_dir), shingle_words=3, max_bits=3)
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
