@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scorewell.llm.line_runs import repeated_lines
 from scorewell.llm.near_copies import near_copy_groups
 from scorewell.llm.packing import pack_documents
+from scorewell.llm.quality_rules import quality_verdicts
+from scorewell.llm.source_mix import mix_sources
 from scorewell.llm.token_files import read_token_files, write_token_files
 from scorewell.session import run_folder
 from scorewell.sources.tables import table_path
@@ -34,3 +37,19 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint of each document, and the first document of its group of near copies."""
     groups = near_copy_groups(_documents(spark, data_dir), shingle_words=3, max_bits=3)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text counts of each document and whether the quality rules keep it."""
+    return quality_verdicts(_documents(spark, data_dir)).drop("text_hash")
+
+
+def repeated_line_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of each document that repeat an earlier run of lines."""
+    found = repeated_lines(_documents(spark, data_dir))
+    return found.select("doc_id", F.sort_array("lines").alias("lines"), F.size("lines").alias("n_lines"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document the mix of sources takes."""
+    return mix_sources(_documents(spark, data_dir)).select("doc_id", "size", "source_size", "target", "taken")

@@ -114,7 +114,7 @@ def write_token_files(docs: DataFrame, folder: str, id_column: str = "doc_id", t
     gives an empty folder of files, and other columns are ignored.
     """
     tokens = saved(_tokenised(docs, id_column, text_column, tokenizer_file, end_id), "tokens", "none")
-    counts = tokens.select("ids").mapInArrow(_count_ids, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    counts = tokens.select("doc_id", "ids").mapInArrow(_count_ids, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
     # One row per id of the vocabulary, however large the corpus.
     counted = counts.orderBy("id").toPandas()
     frequencies = FrequencyTable.scale(counted["n"].to_numpy()) if len(counted) else counted["n"]
@@ -205,11 +205,10 @@ def _unsqueezed(data: bytes) -> np.ndarray:
 
 def _count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(0, np.int64)
-    for batch in batches:
-        for data in batch.column(0):
-            more = np.bincount(_unsqueezed(data.as_py()), minlength=len(counts))
-            more[:len(counts)] += counts
-            counts = more
+    for _, parts in _blocks(batches):
+        more = np.bincount(np.concatenate(parts), minlength=len(counts))
+        more[:len(counts)] += counts
+        counts = more
     ids = np.flatnonzero(counts)
     yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(counts[ids])], ["id", "n"])
 

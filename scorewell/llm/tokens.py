@@ -20,7 +20,7 @@ import regex
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
-_CACHED_WORDS = 500_000
+_CACHED_WORDS = 420_000
 # Special-token text, and separators that str.split() drops but a tokenizer may keep.
 _WHOLE_TEXT = re.compile(r"<\||[\x1c-\x1f]")
 # Byte-level vocabularies write printable bytes as themselves and the others from U+0100 on.
