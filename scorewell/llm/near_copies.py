@@ -158,3 +158,11 @@ def _forest(prints: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
         elif not len(left):
             break
     return (np.concatenate(a), np.concatenate(b)) if a else (prints[:0], prints[:0])
+
+
+def keep_first_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+                      shingle_words: int = 5, max_bits: int = 3) -> DataFrame:
+    """``docs`` with one document of each group of near copies, the one with the smallest id."""
+    groups = near_copy_groups(docs, id_column, text_column, shingle_words, max_bits)
+    copies = groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_id"))
+    return docs.join(copies, docs[id_column].eqNullSafe(copies["_id"]), "left_anti")

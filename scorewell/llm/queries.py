@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scorewell.llm.language_id import fit_language_models, identify_languages
 from scorewell.llm.line_runs import repeated_lines
 from scorewell.llm.near_copies import near_copy_groups
 from scorewell.llm.packing import pack_documents
+from scorewell.llm.quality_net import fit_quality_network, quality_score
 from scorewell.llm.quality_rules import quality_verdicts
 from scorewell.llm.source_mix import mix_sources
 from scorewell.llm.token_files import read_token_files, write_token_files
@@ -19,6 +21,11 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "documents"))
 
 
+def _held_out() -> Column:
+    """A quarter of the ids, kept from all fitting."""
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
     pieces = pack_documents(_documents(spark, data_dir))
@@ -53,3 +60,19 @@ def repeated_line_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document the mix of sources takes."""
     return mix_sources(_documents(spark, data_dir)).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document, by models of three quarters of the documents."""
+    docs = _documents(spark, data_dir)
+    learned = docs.where(~_held_out() & F.col("lang").isNotNull())
+    found = identify_languages(docs, fit_language_models(learned), known=learned)
+    return found.select("doc_id", _held_out().alias("held_out"), "lang_pred", "score", "cross_entropy", "rejected")
+
+
+def predicted_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability that each document is good, by a network fitted on three quarters of the labels."""
+    docs = _documents(spark, data_dir).select("doc_id", "text")
+    labels = spark.read.parquet(table_path(data_dir, "labels")).where(~_held_out())
+    scored = docs.select("doc_id", _held_out().alias("held_out"), quality_score(docs["text"], fit_quality_network(docs, labels)).alias("score"))
+    return scored.withColumn("predicted", F.when(F.col("score") >= 0.7, 1).otherwise(0))

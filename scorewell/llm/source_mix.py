@@ -55,7 +55,7 @@ def source_targets(sizes: DataFrame, max_repeats: int = MAX_REPEATS) -> DataFram
 
 def mix_sources(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source",
                 max_repeats: int = MAX_REPEATS, seed: int = 1) -> DataFrame:
-    """``doc_id, source, size, source_size, target, copies, taken`` for every row.
+    """``doc_id, source, size, source_size, target, copies, taken, shuffled`` for every row.
 
     ``size`` counts words, ``copies`` says how often the mix holds the document
     and ``taken`` how many words that makes. The shuffle depends on ids, sizes
@@ -97,4 +97,14 @@ def mix_sources(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
         F.broadcast(targets.withColumnRenamed("source", "_of")), F.col("source").eqNullSafe(F.col("_of")))
     copies = F.when(F.col("size") == 0, 1).otherwise(F.coalesce("copies", F.lit(0)))
     return out.select("doc_id", "source", "size", "source_size", "target", copies.alias("copies"),
-                      (copies * F.col("size")).alias("taken"))
+                      (copies * F.col("size")).alias("taken"), "shuffled")
+
+
+def draw_mix(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source",
+             max_repeats: int = MAX_REPEATS, seed: int = 1) -> DataFrame:
+    """The mix itself: each row of ``docs`` as often as the mix holds it, with all its columns."""
+    mix = mix_sources(docs, id_column, text_column, source_column, max_repeats, seed)
+    drawn = mix.where("copies > 0").select(F.col("doc_id").alias("_id"), F.col("shuffled").alias("_hash"), "copies").distinct()
+    same = docs[id_column].eqNullSafe(drawn["_id"]) & (
+        F.xxhash64(F.lit(seed), docs[id_column], docs[text_column]) == drawn["_hash"])
+    return docs.join(drawn, same).withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)
