@@ -59,13 +59,15 @@ def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
     All columns stay. A document that loses every line that has a word was a
     copy as a whole and leaves the table; all others stay, changed or not.
     """
-    found = repeated_lines(docs, id_column, text_column, min_words).select(
-        F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("lines").alias("_lines"))
-    joined = docs.join(found, (docs[id_column] == found["_id"]) & (F.xxhash64(docs[text_column]) == found["_hash"]), "left")
-    left = F.array_join(F.filter(F.split(text_column, "\n"), lambda _, i: ~F.array_contains("_lines", i)), "\n")
-    text = F.when(F.col("_lines").isNull(), F.col(text_column)).otherwise(left)
-    kept = joined.withColumn(text_column, text).where(F.col("_lines").isNull() | F.col(text_column).rlike(_WORD))
-    return kept.select(*docs.columns)
+    found = repeated_lines(docs, id_column, text_column, min_words)
+    # Whole rows in one column, so that no name of theirs meets another.
+    rows = docs.select(F.struct("*").alias("row"), docs[id_column].alias("doc_id"), docs[text_column].alias("text"),
+                       F.xxhash64(docs[text_column]).alias("text_hash"))
+    joined = rows.join(found, ["doc_id", "text_hash"], "left")
+    left = F.array_join(F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("lines", i)), "\n")
+    cut = joined.withColumn("text", F.when(F.col("lines").isNull(), F.col("text")).otherwise(left))
+    kept = cut.where(F.col("lines").isNull() | F.col("text").rlike(_WORD))
+    return kept.select(*(F.col("text").alias(c) if c == text_column else F.col("row")[c].alias(c) for c in docs.columns))
 
 
 def _line_id(line: str) -> Column:

@@ -18,7 +18,10 @@ def running_total(df: DataFrame, value: str, order: list[str], bucket: Column, o
     rows = df.withColumn("_bucket", bucket)
     sums = rows.groupBy(*group, "_bucket").agg(F.sum(value).alias("_sum"))
     earlier = Window.partitionBy(*group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    before = sums.select(*group, "_bucket", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_before"))
+    before = sums.select(*(F.col(c).alias(f"_of_{c}") for c in [*group, "_bucket"]),
+                         F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_before"))
     within = Window.partitionBy(*group, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return (rows.withColumn("_within", F.sum(value).over(within)).join(before, [*group, "_bucket"])
-            .withColumn(out, F.col("_before") + F.col("_within")).drop("_bucket", "_before", "_within"))
+    # Null is a group like any other.
+    same = [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in [*group, "_bucket"]]
+    return (rows.withColumn("_within", F.sum(value).over(within)).join(before, same)
+            .withColumn(out, F.col("_before") + F.col("_within")).select(*df.columns, out))

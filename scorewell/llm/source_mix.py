@@ -104,7 +104,9 @@ def draw_mix(docs: DataFrame, id_column: str = "doc_id", text_column: str = "tex
              max_repeats: int = MAX_REPEATS, seed: int = 1) -> DataFrame:
     """The mix itself: each row of ``docs`` as often as the mix holds it, with all its columns."""
     mix = mix_sources(docs, id_column, text_column, source_column, max_repeats, seed)
-    drawn = mix.where("copies > 0").select(F.col("doc_id").alias("_id"), F.col("shuffled").alias("_hash"), "copies").distinct()
-    same = docs[id_column].eqNullSafe(drawn["_id"]) & (
-        F.xxhash64(F.lit(seed), docs[id_column], docs[text_column]) == drawn["_hash"])
-    return docs.join(drawn, same).withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)
+    drawn = mix.where("copies > 0").select("doc_id", "shuffled", "copies").distinct()
+    # Whole rows in one column, so that no name of theirs meets another.
+    rows = docs.select(F.struct("*").alias("row"), docs[id_column].alias("id"),
+                       F.xxhash64(F.lit(seed), docs[id_column], docs[text_column]).alias("hash"))
+    same = rows["id"].eqNullSafe(drawn["doc_id"]) & (rows["hash"] == drawn["shuffled"])
+    return rows.join(drawn, same).select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
