@@ -2,7 +2,8 @@
 
 Each job takes ``(spark, data_dir)`` and returns a DataFrame. Jobs that
 publish tables write them below the session's shared folder and return the
-written copy, so later views never recompute the scoring join.
+written copy, so later views never recompute the scoring join. Jobs that
+grade entrants take ``baseline`` (the RMSPE to beat) and ``deadline``.
 """
 
 from __future__ import annotations
@@ -24,44 +25,44 @@ def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "submissions"), read_table(spark, data_dir, "salary_truth")
 
 
-def results(spark: SparkSession, data_dir: str, keep_raw: bool = False) -> DataFrame:
+def results(spark: SparkSession, data_dir: str, keep_raw: bool = False, **rules) -> DataFrame:
     subs, truth = _inputs(spark, data_dir)
-    return scoring.score_entrants(subs, truth, keep_raw=keep_raw)
+    return scoring.score_entrants(subs, truth, keep_raw=keep_raw, **rules)
 
 
-def score_submissions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def score_submissions(spark: SparkSession, data_dir: str, out_dir: str | None = None, **rules) -> DataFrame:
     """Score every entrant and write the per-entrant results table.
 
-    Entrants with no matched row are reported (logged) and left out.
+    Entrants with no matched row are left out and listed in a table of their own.
     """
     subs, truth = _inputs(spark, data_dir)
     out_dir = out_dir or run_folder(spark, "score_submissions")
     unmatched = scoring.unmatched_entrants(subs, truth)
-    written = write_table(scoring.score_entrants(subs, truth), f"{out_dir}/results")
-    skipped = write_table(unmatched, f"{out_dir}/unmatched_entrants")
-    for row in skipped.limit(20).collect():
-        log.warning("entrant %s has no predicted ID in the truth (%d rows)", row.student_id, row.rows)
+    written = write_table(scoring.score_entrants(subs, truth, **rules), f"{out_dir}/results")
+    skipped = write_table(unmatched, f"{out_dir}/unmatched_entrants").count()
+    if skipped:
+        log.warning("%d entrants have no predicted ID in the truth; see %s/unmatched_entrants", skipped, out_dir)
     return written
 
 
-def leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scoring.leaderboard(results(spark, data_dir), top_n=10)
+def leaderboard(spark: SparkSession, data_dir: str, **rules) -> DataFrame:
+    return scoring.leaderboard(results(spark, data_dir, **rules), top_n=10)
 
 
-def performance_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scoring.performance_summary(results(spark, data_dir))
+def performance_summary(spark: SparkSession, data_dir: str, **rules) -> DataFrame:
+    return scoring.performance_summary(results(spark, data_dir, **rules))
 
 
-def grade_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scoring.grade_distribution(results(spark, data_dir))
+def grade_distribution(spark: SparkSession, data_dir: str, **rules) -> DataFrame:
+    return scoring.grade_distribution(results(spark, data_dir, **rules))
 
 
-def entrant_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scoring.entrant_report(results(spark, data_dir))
+def entrant_report(spark: SparkSession, data_dir: str, **rules) -> DataFrame:
+    return scoring.entrant_report(results(spark, data_dir, **rules))
 
 
-def performance_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scoring.performance_comparison(results(spark, data_dir))
+def performance_comparison(spark: SparkSession, data_dir: str, **rules) -> DataFrame:
+    return scoring.performance_comparison(results(spark, data_dir, **rules))
 
 
 def unmatched_entrants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,12 +81,12 @@ def select_best_upload(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.select_best_upload(*_inputs(spark, data_dir))
 
 
-def rmspe_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scoring.rmspe_histogram(results(spark, data_dir, keep_raw=True))
+def rmspe_histogram(spark: SparkSession, data_dir: str, **rules) -> DataFrame:
+    return scoring.rmspe_histogram(results(spark, data_dir, keep_raw=True, **rules))
 
 
-def rmspe_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scoring.box_stats(results(spark, data_dir, keep_raw=True))
+def rmspe_box_stats(spark: SparkSession, data_dir: str, **rules) -> DataFrame:
+    return scoring.box_stats(results(spark, data_dir, keep_raw=True, **rules))
 
 
 def upload_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +97,7 @@ def upload_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.upload_timeline(*_inputs(spark, data_dir))
 
 
-def scoring_dashboard(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def scoring_dashboard(spark: SparkSession, data_dir: str, out_dir: str | None = None, **rules) -> DataFrame:
     """The whole dashboard: results, leaderboard, summary, grade distribution,
     reports and a CSV export, returning the one-row quick summary.
 
@@ -104,7 +105,7 @@ def scoring_dashboard(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     subs, truth = _inputs(spark, data_dir)
     out_dir = out_dir or run_folder(spark, "scoring_dashboard")
-    res = write_table(scoring.score_entrants(subs, truth), f"{out_dir}/results")
+    res = write_table(scoring.score_entrants(subs, truth, **rules), f"{out_dir}/results")
     write_table(scoring.leaderboard(res, top_n=10), f"{out_dir}/leaderboard")
     write_table(scoring.performance_summary(res), f"{out_dir}/performance_summary")
     write_table(scoring.grade_distribution(res), f"{out_dir}/grade_distribution")

@@ -55,8 +55,14 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one table under ``data_dir`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """Read one table under ``data_dir`` with its declared schema.
+
+    A table without one of the declared columns is an error; the schema alone
+    would read it as nulls.
+    """
+    path = table_path(data_dir, name)
+    require_columns(spark.read.parquet(path), SCHEMAS[name].names, name)
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
 def require_columns(df: DataFrame, columns: list[str], what: str = "input") -> DataFrame:

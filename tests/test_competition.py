@@ -137,3 +137,18 @@ def test_dashboard_quick_summary(spark, sf_dir):
     assert row.entrants == len(res)
     assert row.best_rmspe == res.rmspe.min()
     assert row.winner == res.sort_values(["rmspe", "student_id"]).student_id.iloc[0]
+
+
+def test_uploads_without_a_prediction_column_are_rejected(spark, small_dir, tmp_path):
+    for table in ("submissions", "salary_truth"):
+        rows = spark.read.parquet(f"{small_dir}/{table}.parquet")
+        (rows.drop("salary_average") if table == "submissions" else rows).write.parquet(f"{tmp_path}/{table}.parquet")
+    with pytest.raises(ValueError, match="salary_average"):
+        C.score_submissions(spark, str(tmp_path))
+
+
+def test_baseline_and_deadline_are_parameters(spark, small_dir):
+    usual = C.results(spark, small_dir).toPandas().set_index("student_id")
+    strict = C.results(spark, small_dir, baseline=5.0, deadline="2026-03-02 00:00:00").toPandas().set_index("student_id")
+    assert (usual.rmspe.dropna() == strict.rmspe[usual.rmspe.dropna().index]).all()
+    assert not usual.equals(strict)
