@@ -133,3 +133,20 @@ def test_marks_prediction_beats_the_mean(spark, sf_dir):
     mse = ((val.actual - val.predicted) ** 2).mean()
     baseline = ((val.actual - train.actual.mean()) ** 2).mean()
     assert mse < baseline
+
+
+def test_marks_are_predicted_for_every_student(spark, sf_dir):
+    long = R.gradebook_consolidate(spark, sf_dir)
+    got = R.marks_prediction(spark, sf_dir).toPandas()
+    assert len(got) == long.select("sheet", "student_id").distinct().count()
+    assert got.predicted.notna().all() and got[got.split == "unmarked"].actual.isna().all()
+    held = got[(got.split == "validation") & got.actual.notna()]
+    assert ((held.predicted - held.actual) ** 2).mean() < held.actual.var()
+
+
+def test_dropped_lines_are_all_written(spark, tmp_path):
+    # A made-up sheet in which every line lacks a field.
+    lines = [("s", 1, "ID Number,Test 1"), *(("s", i, str(i)) for i in range(2, 60))]
+    spark.createDataFrame(lines, SCHEMAS["gradebook_lines"]).write.parquet(f"{tmp_path}/gradebook_lines.parquet")
+    assert R.gradebook_consolidate(spark, str(tmp_path), str(tmp_path)).count() == 0
+    assert spark.read.parquet(f"{tmp_path}/dropped_lines").count() == 58
