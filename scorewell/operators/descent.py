@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scorewell.functions.vectors import sigmoid
+from scorewell.operators import neural
 from scorewell.operators.learners import fixed_network_weights
 
 LOCAL_LIMIT = 200_000
@@ -67,58 +68,28 @@ def logistic_model(width: int = 2, lr: float = 0.1, steps: int = 1000) -> Descen
 # 5-2-3-1 sigmoid network on the summed squared error
 # --------------------------------------------------------------------------
 
-_SHAPES = [("W1", (5, 2)), ("b1", (2,)), ("W2", (2, 3)), ("b2", (3,)), ("W3", (3,)), ("b3", (1,))]
-
-
-def _unpack(theta: np.ndarray) -> dict[str, np.ndarray]:
-    out, at = {}, 0
-    for name, shape in _SHAPES:
-        size = int(np.prod(shape))
-        out[name] = theta[at:at + size].reshape(shape)
-        at += size
-    return out
-
-
-def _pack(parts: dict[str, np.ndarray]) -> np.ndarray:
-    return np.concatenate([np.asarray(parts[n], dtype=float).ravel() for n, _ in _SHAPES])
+NETWORK_SIZES = [5, 2, 3, 1]
 
 
 def network_start() -> np.ndarray:
-    w1, w2, w3 = fixed_network_weights()
-    return _pack({"W1": np.array(w1), "b1": np.zeros(2), "W2": np.array(w2), "b2": np.zeros(3),
-                  "W3": np.array(w3), "b3": np.zeros(1)})
+    """The fixed starting weights, each layer's followed by its zero biases."""
+    layers = [np.array(w, dtype=float).reshape(shape)
+              for w, shape in zip(fixed_network_weights(), zip(NETWORK_SIZES, NETWORK_SIZES[1:]))]
+    return np.concatenate([part for w in layers for part in (w.ravel(), np.zeros(w.shape[1]))])
 
 
 def network_predict(theta: np.ndarray, X: np.ndarray) -> np.ndarray:
-    p = _unpack(theta)
-    a1 = _sig(X @ p["W1"] + p["b1"])
-    a2 = _sig(a1 @ p["W2"] + p["b2"])
-    return a2 @ p["W3"] + p["b3"][0]
+    return neural.predict(theta, NETWORK_SIZES, X, neural.SIGMOID)
 
 
 def network_model(lr: float = 0.001, steps: int = 200) -> DescentModel:
     def grad(theta, X, y):
-        p = _unpack(theta)
-        a1 = _sig(X @ p["W1"] + p["b1"])
-        a2 = _sig(a1 @ p["W2"] + p["b2"])
-        yh = a2 @ p["W3"] + p["b3"][0]
-        dz3 = -2.0 * (y - yh)
-        g = {"W3": a2.T @ dz3, "b3": np.array([dz3.sum()])}
-        dz2 = np.outer(dz3, p["W3"]) * a2 * (1 - a2)
-        g["W2"] = a1.T @ dz2
-        g["b2"] = dz2.sum(axis=0)
-        dz1 = (dz2 @ p["W2"].T) * a1 * (1 - a1)
-        g["W1"] = X.T @ dz1
-        g["b1"] = dz1.sum(axis=0)
-        return _pack(g)
-
-    def step(theta, g, n):
-        return theta - lr * g
-
-    def loss(theta, X, y):
-        return float(np.sum((y - network_predict(theta, X)) ** 2))
-
-    return DescentModel(network_start, grad, step, loss, steps)
+        # The shared gradient is that of half the mean squared error.
+        return 2.0 * len(y) * neural.loss_grad(theta, NETWORK_SIZES, X, y, 0.0, neural.SIGMOID)
+
+    return DescentModel(
+        init=network_start, grad=grad, step=lambda theta, g, n: theta - lr * g,
+        loss=lambda theta, X, y: float(np.sum((y - network_predict(theta, X)) ** 2)), steps=steps)
 
 
 # --------------------------------------------------------------------------

@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorewell.operators.joins import broadcast_if_small, null_safe_left_join
+from scorewell.session import run_folder
+from scorewell.sources.sinks import write_table
 from scorewell.sources.tables import COST_COLUMNS
 
 LOCATION = ["country", "state", "city"]
@@ -247,9 +249,9 @@ class FrequencyEncoder:
 
     def fit(self, train: DataFrame) -> FrequencyEncoder:
         # One grouped pass: per-value counts, with the null group kept so the
-        # total row count comes from the same (small, cached) table.
-        per = train.groupBy(F.col(self.column).alias("value")).agg(
-            F.count(F.lit(1)).alias("n")).persist()
+        # total row count comes from the same small written table.
+        per = write_table(train.groupBy(F.col(self.column).alias("value")).agg(F.count(F.lit(1)).alias("n")),
+                          run_folder(train.sparkSession, "category_counts"))
         seen = per.where(F.col("value").isNotNull())
         if self.counts:
             self.shares = seen.select("value", F.col("n").alias("share"))
@@ -271,14 +273,23 @@ class FrequencyEncoder:
             f"_v_{output}", f"_s_{output}")
 
 
+MAX_LEVELS = 10_000
+
+
 def sorted_levels(train: DataFrame, column: str, missing: str | None = None) -> list[str]:
-    """Distinct levels in code-point order (null as ``missing`` when given)."""
+    """Distinct levels in code-point order (null as ``missing`` when given).
+
+    Each level becomes an input of a model, so over ``MAX_LEVELS`` are an error.
+    """
     c = F.col(column)
     if missing is not None:
         c = F.coalesce(c, F.lit(missing))
     else:
         train = train.where(c.isNotNull())
-    return sorted(r[0] for r in train.select(c.alias("v")).distinct().collect())
+    levels = [r[0] for r in train.select(c.alias("v")).distinct().limit(MAX_LEVELS + 1).collect()]
+    if len(levels) > MAX_LEVELS:
+        raise ValueError(f"{column} has over {MAX_LEVELS} levels")
+    return sorted(levels)
 
 
 def one_hot(column: Column, levels: list[str]) -> Column:

@@ -215,10 +215,12 @@ def knn_classify(points: DataFrame, k: int = 7, kind: str = "movies",
         "dataset_id", F.col("point_id").alias("qid"), usable_points(base, 2).alias("usable"),
         F.get(F.col("features"), 0).alias("qx"), F.get(F.col("features"), 1).alias("qy"))
 
+    # The middle nine tenths set the cells' size, so far outliers do not widen them.
     span = F.greatest(F.col("maxx") - F.col("minx"), F.col("maxy") - F.col("miny"))
+    edge = lambda c, share: F.percentile_approx(c, share, 1000)
     grid = train.groupBy("dataset_id").agg(
-        F.min("tx").alias("minx"), F.max("tx").alias("maxx"),
-        F.min("ty").alias("miny"), F.max("ty").alias("maxy"), F.count(F.lit(1)).alias("ntrain"))
+        edge("tx", 0.05).alias("minx"), edge("tx", 0.95).alias("maxx"),
+        edge("ty", 0.05).alias("miny"), edge("ty", 0.95).alias("maxy"), F.count(F.lit(1)).alias("ntrain"))
     grid = grid.select("dataset_id", "minx", "miny", "ntrain",
                        F.when(span > 0, span * F.sqrt(F.lit(float(k)) / F.col("ntrain")))
                        .otherwise(F.lit(1.0)).alias("h"))

@@ -83,6 +83,7 @@ def solve_moments(n: float, sx, sy: float, sxx, sxy, width: int, alpha: float =
         coef = np.linalg.solve(cxx + alpha * np.eye(width), cxy)
     else:
         coef = np.linalg.pinv(cxx, rcond=1e-12, hermitian=True) @ cxy
+    coef = np.where(np.diag(cxx) == 0, 0.0, coef)  # rounding leaves traces on constant features
     intercept = my - float((mx / scale) @ coef)
     return float(intercept), coef
 
@@ -119,18 +120,35 @@ def regression_rows(points: DataFrame, kind: str = "network5", width: int = 5) -
                         & ~F.exists(f, lambda v: v.isNull()))
 
 
+def fit_from_lowest(rows: DataFrame, width: int, alpha: float = 0.0, standardise: bool = False) -> DataFrame:
+    """Fits per ``dataset_id`` with every feature measured from its lowest value.
+
+    Sums of squares lose digits where values lie far from zero, and a constant
+    feature would get a coefficient from what is left. Measured from its lowest
+    value it is exactly zero. ``intercept`` is that of the features as given
+    (of the shifted ones with ``standardise``).
+    """
+    low = rows.groupBy("dataset_id").agg(F.array(*(F.min(F.get("features", F.lit(i))) for i in range(width))).alias("low"))
+    shifted = rows.join(low, "dataset_id").select(
+        "dataset_id", F.zip_with("features", "low", lambda x, least: x - least).alias("features"), "target")
+    fits = fit_per_group(shifted, "dataset_id", "features", "target", width, alpha, standardise)
+    if standardise:
+        return fits
+    moved = F.aggregate(F.zip_with("coef", "low", lambda c, least: c * least), F.lit(0.0), lambda total, x: total + x)
+    return fits.join(low, "dataset_id").select("dataset_id", "n", (F.col("intercept") - moved).alias("intercept"), "coef")
+
+
 def linear_fit(points: DataFrame) -> DataFrame:
-    return fit_per_group(regression_rows(points), "dataset_id", "features", "target", 5)
+    return fit_from_lowest(regression_rows(points), 5)
 
 
 def ridge_fit(points: DataFrame, alpha: float = 1.0) -> DataFrame:
-    return fit_per_group(regression_rows(points), "dataset_id", "features", "target", 5, alpha)
+    return fit_from_lowest(regression_rows(points), 5, alpha)
 
 
 def coefficient_importance(points: DataFrame) -> DataFrame:
     """Standardised least-squares coefficients ranked by absolute size."""
-    fits = fit_per_group(regression_rows(points), "dataset_id", "features", "target", 5,
-                         standardise=True)
+    fits = fit_from_lowest(regression_rows(points), 5, standardise=True)
     long = fits.select("dataset_id", F.posexplode("coef").alias("pos", "coef"))
     ranked = long.select(
         "dataset_id", (F.col("pos") + 1).cast("int").alias("feature"), "coef",

@@ -98,17 +98,17 @@ def naive_bayes_checks(answers: DataFrame, points: DataFrame) -> DataFrame:
     return checking.check_exact(answers, expected, "q3")
 
 
-def logistic_checks(answers: DataFrame, points: DataFrame) -> DataFrame:
+def logistic_checks(answers: DataFrame, points: DataFrame, with_error: bool = False) -> DataFrame:
     expected = descent.logistic_train(points).select(
         F.col("point_id").alias("case_id"), F.col("prob").alias("expected_prob"),
         F.col("class").alias("expected_class"))
-    return checking.check_probability(answers, expected, "q4", 0.05)
+    return checking.check_probability(answers, expected, "q4", 0.05, with_error)
 
 
-def network_checks(answers: DataFrame, points: DataFrame) -> DataFrame:
+def network_checks(answers: DataFrame, points: DataFrame, with_error: bool = False) -> DataFrame:
     expected = learners.network_forward(points).select(
         F.col("point_id").alias("case_id"), F.bround("y_hat", 6).alias("expected"))
-    return checking.check_numeric(answers, expected, "q5", 1e-4)
+    return checking.check_numeric(answers, expected, "q5", 1e-4, with_error=with_error)
 
 
 def check_angles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,8 +138,8 @@ def _all_checks(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
         "q1": angle_checks(answers, read_table(spark, data_dir, "vector_pairs")),
         "q2": vote_checks(answers, read_table(spark, data_dir, "vote_cases")),
         "q3": naive_bayes_checks(answers, points),
-        "q4": logistic_checks(answers, points),
-        "q5": network_checks(answers, points),
+        "q4": logistic_checks(answers, points, with_error=True),
+        "q5": network_checks(answers, points, with_error=True),
     }
 
 
@@ -150,7 +150,8 @@ def pass_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def grade_answers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write one check table per question and return per-student pass rates.
 
-    Failed answers keep their text (the angle check keeps it as ``error``).
+    Failed answers keep their text: as ``actual`` where text is compared, and
+    as ``error`` where it is no number.
     The per-question summary is written beside the check tables.
     """
     out_dir = out_dir or run_folder(spark, "grade_answers")

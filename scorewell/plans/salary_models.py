@@ -3,14 +3,13 @@ neural regressors, cross-validation and the end-to-end prediction recipes.
 
 Every fitted statistic comes from training rows (``salary_train`` rows with
 a target) only. Prediction files hold one row per distinct test ID and are
-written as CSV with the header ``ID,salary_average`` below the session's
-shared folder; reports go to the job log.
+written as CSV with the header ``ID,salary_average`` to ``predictions`` below
+``out_dir`` (by default a new folder below the session's shared one), with the
+scores and weights behind them in the table ``report`` (part, name, value).
 """
 
 from __future__ import annotations
 
-import logging
-
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,10 +20,9 @@ from scorewell.operators import models as M
 from scorewell.operators import neural as NN
 from scorewell.plans import salary_features as SF
 from scorewell.session import run_folder
-from scorewell.sources.sinks import write_predictions
+from scorewell.sources.sinks import write_predictions, write_table
 from scorewell.sources.tables import read_table
 
-log = logging.getLogger(__name__)
 LABEL = "salary_average"
 
 
@@ -34,21 +32,30 @@ def _inputs(spark: SparkSession, data_dir: str):
             read_table(spark, data_dir, "cost_of_living"), read_table(spark, data_dir, "salary_truth"))
 
 
-def _report_vs_truth(pred: DataFrame, truth: DataFrame, col: str = LABEL) -> dict:
+Report = list[tuple[str, str, float | None]]
+
+
+def _scores_vs_truth(pred: DataFrame, truth: DataFrame, col: str = LABEL) -> Report:
     joined = pred.join(truth.select("ID", F.col(LABEL).alias("_truth")), "ID")
-    row = joined.agg(rmspe("_truth", col).alias("rmspe"), *regression_metrics("_truth", col)).collect()[0]
-    report = {"rmspe": row.rmspe, "rmse": row.rmse, "r2": row.r2, "n": row.n}
-    log.info("against the truth: %s", report)
-    return report
-
-
-def _publish(spark: SparkSession, job: str, pred: DataFrame, truth: DataFrame | None = None) -> DataFrame:
-    """Write the prediction file, score it against the truth, return the written rows."""
-    path = f"{run_folder(spark, job)}/predictions"
-    write_predictions(pred, path)
-    written = spark.read.schema("ID long, salary_average double").option("header", True).csv(path)
-    if truth is not None:
-        _report_vs_truth(written, truth)
+    row = joined.agg(rmspe("_truth", col).alias("rmspe"), *regression_metrics("_truth", col)).first()
+    return [("truth", name, row[name]) for name in ("rmspe", "rmse", "r2", "n")]
+
+
+def _fold_scores(scores: list[float]) -> Report:
+    """RMSPE of every fold with their mean and deviation."""
+    each = [("folds", f"rmspe fold {k}", score) for k, score in enumerate(scores)]
+    return [*each, ("folds", "rmspe mean", np.mean(scores)), ("folds", "rmspe deviation", np.std(scores))]
+
+
+def _publish(spark: SparkSession, job: str, pred: DataFrame, truth: DataFrame, report: Report,
+             out_dir: str | None) -> DataFrame:
+    """Write the prediction file and the report, return the written predictions."""
+    folder = out_dir or run_folder(spark, job)
+    write_predictions(pred, f"{folder}/predictions")
+    written = spark.read.schema("ID long, salary_average double").option("header", True).csv(f"{folder}/predictions")
+    rows = [(part, name, None if value is None else float(value))
+            for part, name, value in [*report, *_scores_vs_truth(written, truth)]]
+    write_table(spark.createDataFrame(rows, "part string, name string, value double"), f"{folder}/report")
     return written
 
 
@@ -170,7 +177,7 @@ def network_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Layer shapes the search draws from.
-SEARCH_SHAPES = [(32,), (64,), (32, 32), (64, 32)]
+SEARCH_SHAPES = [(32, 32), (64, 32), (32, 16), (64, 64)]
 
 
 def random_search(spark: SparkSession, data_dir: str, draws: int = 20, folds: int = 3,
@@ -179,7 +186,8 @@ def random_search(spark: SparkSession, data_dir: str, draws: int = 20, folds: in
 
     All draws x folds networks train in the same epoch passes over one
     cached frame; the draw with the lowest mean held-out MSE is refitted on
-    every training row. One row per draw, the chosen one flagged.
+    every training row. One row per draw; the chosen one is flagged and holds the
+    refitted network's ``weights``, as ``neural.predict`` takes them.
     """
     tr, _, cols, (mu, sd) = _mlp_frames(spark, data_dir, with_test=False)
     rng = np.random.default_rng(seed)
@@ -202,11 +210,11 @@ def random_search(spark: SparkSession, data_dir: str, draws: int = 20, folds: in
         for i, n in enumerate(names)]).collect()[0]
     cv = [float(np.mean([errs[names[d * folds + k]] for k in range(folds)])) for d in range(draws)]
     best = int(np.argmin(cv))
-    NN.train_many(tr, [NN.MLPConfig(name="search-best", seed=seed + best, **space[best])], len(cols))
+    refit, = NN.train_many(tr, [NN.MLPConfig(name="search-best", seed=seed + best, **space[best])], len(cols))
     rows = [(d, "-".join(map(str, space[d]["hidden"])), space[d]["alpha"], space[d]["lr"],
-             space[d]["batch"], cv[d], d == best) for d in range(draws)]
+             space[d]["batch"], cv[d], d == best, refit.best.tolist() if d == best else None) for d in range(draws)]
     return spark.createDataFrame(rows, "draw int, hidden string, alpha double, lr double, "
-                                       "batch int, cv_mse double, chosen boolean")
+                                       "batch int, cv_mse double, chosen boolean, weights array<double>")
 
 
 # --------------------------------------------------------------------------
@@ -271,40 +279,37 @@ def _holdout_parts(train: DataFrame):
     return train.where(split == "train"), train.where(split == "validation")
 
 
-def salary_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+def salary_baseline(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Four features, least squares against ridge on a 20% holdout, floor 1000."""
     train, test, costs, truth = _inputs(spark, data_dir)
     fit_rows, held = _holdout_parts(train)
     tr, (ho, te) = linear_design(fit_rows, [held, test], costs, BASELINE_FEATURES)
     width = len(BASELINE_FEATURES)
-    candidates = {}
+    candidates, report = {}, []
     for name, alpha in (("linear", 0.0), ("ridge", 1.0)):
         b0, coef = M.fit_linear(tr, "features", LABEL, width, alpha)[None]
         scored = ho.withColumn("p", M.linear_prediction("features", b0, coef))
         stats = scored.agg(rmspe(LABEL, "p").alias("rmspe"), *regression_metrics(LABEL, "p")).collect()[0]
         candidates[name] = (stats.rmspe, b0, coef)
-        log.info("holdout %s: RMSPE %.4f RMSE %.2f R2 %.4f", name, stats.rmspe, stats.rmse, stats.r2)
+        report += [(f"holdout {name}", score, stats[score]) for score in ("rmspe", "rmse", "r2")]
     winner = min(candidates, key=lambda n: (candidates[n][0], list(candidates).index(n)))
     _, b0, coef = candidates[winner]
     pred = te.withColumn("prediction", M.linear_prediction("features", b0, coef))
     out = M.per_id(pred).select("ID", M.floored("prediction", 1000.0).alias(LABEL))
-    return _publish(spark, "salary_baseline", out, truth)
+    return _publish(spark, "salary_baseline", out, truth, report, out_dir)
 
 
-def salary_linear_cv(spark: SparkSession, data_dir: str) -> DataFrame:
+def salary_linear_cv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Six features, five-fold RMSPE, least squares refitted on all rows, floor 1000."""
     train, test, costs, truth = _inputs(spark, data_dir)
     folds = cv_linear(train, costs, LINEAR_CV_FEATURES, 0.0)
-    scores = np.array([r for _, _, r in folds])
-    log.info("fold RMSPE %s, mean %.4f, deviation %.4f", scores.round(4).tolist(), scores.mean(),
-             scores.std())
     tr, (te,) = linear_design(train, [test], costs, LINEAR_CV_FEATURES)
     b0, coef = M.fit_linear(tr, "features", LABEL, len(LINEAR_CV_FEATURES))[None]
     ranked = sorted(zip(LINEAR_CV_FEATURES, coef), key=lambda t: -abs(t[1]))
-    log.info("standardised coefficients by size: %s", [(n, round(float(c), 4)) for n, c in ranked])
+    report = [*_fold_scores([r for _, _, r in folds]), *(("coefficients", name, c) for name, c in ranked)]
     pred = te.withColumn("prediction", M.linear_prediction("features", b0, coef))
     out = M.per_id(pred).select("ID", M.floored("prediction", 1000.0).alias(LABEL))
-    return _publish(spark, "salary_linear_cv", out, truth)
+    return _publish(spark, "salary_linear_cv", out, truth, report, out_dir)
 
 
 # --------------------------------------------------------------------------
@@ -316,7 +321,7 @@ def pca_design(fit_rows: DataFrame, apply_rows: list[DataFrame], costs: DataFram
     """State medians, median-filled, centred and projected on k components,
     standardised, then role and country indicators (missing is a level).
 
-    Everything is fitted on ``fit_rows``; returns (fit frame, applied frames, width).
+    Everything is fitted on ``fit_rows``; returns (fit frame, applied frames, input names).
     """
     from scorewell.operators.unsupervised import CentredPCA
     tr = FE.state_rollup_enrich(fit_rows, costs, columns)
@@ -338,38 +343,38 @@ def pca_design(fit_rows: DataFrame, apply_rows: list[DataFrame], costs: DataFram
             FE.one_hot(F.coalesce(F.col("role"), F.lit("missing")), roles),
             FE.one_hot(F.coalesce(F.col("country"), F.lit("missing")), countries)))
 
-    return prep(tr), [prep(o) for o in others], len(pcs) + len(roles) + len(countries)
+    inputs = [*pcs, *(f"role {x}" for x in roles), *(f"country {x}" for x in countries)]
+    return prep(tr), [prep(o) for o in others], inputs
 
 
-def salary_pca_ridge(spark: SparkSession, data_dir: str, alpha: float = 1.0) -> DataFrame:
+def salary_pca_ridge(spark: SparkSession, data_dir: str, alpha: float = 1.0, out_dir: str | None = None) -> DataFrame:
     """Components of state medians plus indicators, ridge, holdout and fold RMSPE, refit."""
     train, test, costs, truth = _inputs(spark, data_dir)
     cols = SF.STATE_COLUMNS_10
     fit_rows, held = _holdout_parts(train)
-    tr, (ho,), width = pca_design(fit_rows, [held], costs, cols)
-    ho_rmspe = M.holdout_rmspe(_fit_predict(tr, ho, width, alpha), LABEL, "prediction")
-    log.info("holdout RMSPE %.4f", ho_rmspe)
+    tr, (ho,), inputs = pca_design(fit_rows, [held], costs, cols)
+    ho_rmspe = M.holdout_rmspe(_fit_predict(tr, ho, len(inputs), alpha), LABEL, "prediction")
     tagged = train.withColumn("_fold", FE.fold_column("ID"))
     fold_scores = []
     for k in range(5):
-        ftr, (fho,), w = pca_design(tagged.where(F.col("_fold") != k),
-                                    [tagged.where(F.col("_fold") == k)], costs, cols)
-        fold_scores.append(M.holdout_rmspe(_fit_predict(ftr, fho, w, alpha), LABEL, "prediction"))
-    log.info("fold RMSPE %s, mean %.4f", np.round(fold_scores, 4).tolist(), float(np.mean(fold_scores)))
-    tr, (te,), width = pca_design(train, [test], costs, cols)
-    pred = _fit_predict(tr, te, width, alpha)
+        ftr, (fho,), inputs = pca_design(tagged.where(F.col("_fold") != k),
+                                         [tagged.where(F.col("_fold") == k)], costs, cols)
+        fold_scores.append(M.holdout_rmspe(_fit_predict(ftr, fho, len(inputs), alpha), LABEL, "prediction"))
+    report = [("holdout", "rmspe", ho_rmspe), *_fold_scores(fold_scores)]
+    tr, (te,), inputs = pca_design(train, [test], costs, cols)
+    pred = _fit_predict(tr, te, len(inputs), alpha)
     out = M.per_id(pred).select("ID", F.col("prediction").alias(LABEL))
-    return _publish(spark, "salary_pca_ridge", out, truth)
+    return _publish(spark, "salary_pca_ridge", out, truth, report, out_dir)
 
 
-def salary_pca_mlp(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+def salary_pca_mlp(spark: SparkSession, data_dir: str, seed: int = 42, out_dir: str | None = None) -> DataFrame:
     """Components of 15 state-median columns plus indicators into a 32-32 network.
 
     The final network, a holdout network and five fold networks train in
     the same epoch passes; predictions are floored at 0.
     """
     train, test, costs, truth = _inputs(spark, data_dir)
-    tr, (te,), width = pca_design(train, [test], costs, SF.STATE_COLUMNS_15)
+    tr, (te,), inputs = pca_design(train, [test], costs, SF.STATE_COLUMNS_15)
     stats = tr.agg(F.avg(LABEL).alias("m"), F.stddev_pop(LABEL).alias("s")).collect()[0]
     mu, sd = stats.m, (stats.s or 1.0)
     frame = (tr.withColumn("y", (F.col(LABEL) - mu) / sd)
@@ -383,20 +388,19 @@ def salary_pca_mlp(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFr
         frame = frame.withColumn(f"_t{k}", F.col("_fold") != k).withColumn(
             f"_v{k}", (F.col("_fold") != k) & F.col("_valid"))
         configs.append(NN.MLPConfig(name=f"fold{k}", seed=seed, train_mask=f"_t{k}", valid_mask=f"_v{k}"))
-    states = NN.train_many(frame, configs, width)
+    states = NN.train_many(frame, configs, len(inputs))
     names = [f"_p{i}" for i in range(len(states))]
     scored = NN.predict_frame(frame.select("features", LABEL, "_fold", "_hold"), states[1:], names[1:])
     sc = scored.agg(
         rmspe(F.when(F.col("_hold"), F.col(LABEL)), F.col("_p1") * sd + mu).alias("holdout"),
         *[rmspe(F.when(F.col("_fold") == k, F.col(LABEL)), F.col(f"_p{k + 2}") * sd + mu).alias(f"f{k}")
           for k in range(5)]).collect()[0]
-    log.info("holdout RMSPE %.4f; fold RMSPE %s", sc.holdout, [round(sc[f"f{k}"], 4) for k in range(5)])
-    names_in = [f"pc_{i}" for i in range(1, 6)] + [f"input_{i}" for i in range(6, width + 1)]
-    log.info("mean absolute first-layer weight: %s", NN.first_layer_importance(states[0], names_in)[:10])
+    report = [("holdout", "rmspe", sc.holdout), *_fold_scores([sc[f"f{k}"] for k in range(5)]),
+              *(("first-layer weights", name, weight) for name, weight in NN.first_layer_importance(states[0], inputs))]
     pred = NN.predict_frame(te.select("ID", "features"), [states[0]], ["_p"])
     out = M.per_id(pred.select("ID", (F.col("_p") * sd + mu).alias("prediction")))
     out = out.select("ID", M.floored("prediction", 0.0).alias(LABEL))
-    return _publish(spark, "salary_pca_mlp", out, truth)
+    return _publish(spark, "salary_pca_mlp", out, truth, report, out_dir)
 
 
 # --------------------------------------------------------------------------
@@ -407,7 +411,7 @@ def _teacher_inputs(tr: DataFrame, rows: list[DataFrame], cols: list[str]):
     return M.vectorize(tr, cols), [M.vectorize(r, cols) for r in rows]
 
 
-def salary_distill_linear(spark: SparkSession, data_dir: str) -> DataFrame:
+def salary_distill_linear(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Two early-stopped boosted teachers, four linear students, best student written."""
     train, test, costs, truth = _inputs(spark, data_dir)
     fit_rows, held = _holdout_parts(train)
@@ -433,8 +437,9 @@ def salary_distill_linear(spark: SparkSession, data_dir: str) -> DataFrame:
     tr_t = with_teachers(tr_v)
     all_t = with_teachers(all_v)
     valid_t = all_t.where(F.col(LABEL).isNotNull())
-    for name, col in (("deep teacher", "t1"), ("leaf-limited teacher", "t2"), ("teacher mean", "t_mean")):
-        log.info("validation RMSPE %s: %.4f", name, M.holdout_rmspe(valid_t, LABEL, col))
+    report = [("teachers", "rounds deep", r1), ("teachers", "rounds leaf-limited", r2)]
+    for name, col in (("deep", "t1"), ("leaf-limited", "t2"), ("mean", "t_mean")):
+        report.append(("teachers", f"rmspe {name}", M.holdout_rmspe(valid_t, LABEL, col)))
     student_cols = cols + ["t1", "t2", "t_mean", "weighted_sum"]
     scaler = FE.MedianScaler(student_cols).fit(tr_t)
     feats = F.array(*[scaler.scaled(c) for c in student_cols])
@@ -447,22 +452,22 @@ def salary_distill_linear(spark: SparkSession, data_dir: str) -> DataFrame:
             score = M.holdout_rmspe(all_s.where(F.col(LABEL).isNotNull()).withColumn(
                 "p", M.linear_prediction("features", b0, coef)), LABEL, "p")
             students[f"{kind}-{'hard' if target == LABEL else 'soft'}"] = (score, b0, coef)
-            log.info("validation RMSPE student %s/%s: %.4f", kind, target, score)
+            report.append(("students", f"rmspe {kind} on {target}", score))
     best = min(students, key=lambda n: (students[n][0], list(students).index(n)))
     _, b0, coef = students[best]
-    log.info("teachers kept %d and %d rounds; best student %s", r1, r2, best)
+    report.append(("students", f"rmspe best: {best}", students[best][0]))
     test_rows = all_s.where(F.col(LABEL).isNull())
     pred = test_rows.withColumn("prediction", M.linear_prediction("features", b0, coef))
     out = M.per_id(pred).select("ID", M.floored("prediction", 1000.0).alias(LABEL))
-    return _publish(spark, "salary_distill_linear", out, truth)
+    return _publish(spark, "salary_distill_linear", out, truth, report, out_dir)
 
 
-def salary_distill_mlp(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+def salary_distill_mlp(spark: SparkSession, data_dir: str, seed: int = 42, out_dir: str | None = None) -> DataFrame:
     """Forest and boosted teachers, seven neural students, best student written.
 
     Students: the base network, three weight penalties on the label, and
     three blends alpha * label + (1 - alpha) * teacher mean; all train in the
-    same epoch passes. The teacher-student RMSPE gap is logged.
+    same epoch passes. The report has the teacher-student RMSPE gap.
     """
     train, test, costs, truth = _inputs(spark, data_dir)
     fit_rows, held = _holdout_parts(train)
@@ -494,12 +499,13 @@ def salary_distill_mlp(spark: SparkSession, data_dir: str, seed: int = 42) -> Da
     row = valid.agg(rmspe(LABEL, "t_mean").alias("teacher"),
                     *[rmspe(F.col(LABEL), F.col(n) * sd + mu).alias(n) for n in names]).collect()[0]
     best = min(range(len(names)), key=lambda i: (row[names[i]], i))
-    log.info("teacher RMSPE %.4f; best student %s RMSPE %.4f; gap %.4f", row.teacher,
-             configs[best].name, row[names[best]], row.teacher - row[names[best]])
+    report = [("teachers", "rmspe mean", row.teacher),
+              *(("students", f"rmspe {c.name}", row[n]) for c, n in zip(configs, names)),
+              ("students", f"gap of {configs[best].name} to its teachers", row[names[best]] - row.teacher)]
     test_rows = scored.where(F.col(LABEL).isNull())
     out = M.per_id(test_rows.select("ID", (F.col(names[best]) * sd + mu).alias("prediction")))
     out = out.select("ID", M.floored("prediction", 1000.0).alias(LABEL))
-    return _publish(spark, "salary_distill_mlp", out, truth)
+    return _publish(spark, "salary_distill_mlp", out, truth, report, out_dir)
 
 
 # --------------------------------------------------------------------------
@@ -542,7 +548,8 @@ def stack_features(train: DataFrame, rows: list[DataFrame], costs: DataFrame, fa
     return prep(tr), [prep(o) for o in others], STACK_NUMERIC + [f"dept_{d}" for d in depts]
 
 
-def salary_stacked(spark: SparkSession, data_dir: str, folds: int = 5, seed: int = 42) -> DataFrame:
+def salary_stacked(spark: SparkSession, data_dir: str, folds: int = 5, seed: int = 42,
+                   out_dir: str | None = None) -> DataFrame:
     """Out-of-fold ridge and forest predictions under a ridge meta-model.
 
     Each training row gets exactly one out-of-fold prediction per base model
@@ -574,14 +581,13 @@ def salary_stacked(spark: SparkSession, data_dir: str, folds: int = 5, seed: int
         oof = oof.unionByName(p)
     oof = oof.withColumn("meta", F.array("b_ridge", "b_forest"))
     m0, mcoef = M.fit_linear(oof, "meta", LABEL, 2, 1.0)[None]
-    log.info("out-of-fold RMSPE ridge %.4f, forest %.4f; meta weights %s",
-             M.holdout_rmspe(oof, LABEL, "b_ridge"), M.holdout_rmspe(oof, LABEL, "b_forest"),
-             np.round(mcoef, 4).tolist())
+    report = [(part, name, value) for name, weight in zip(("ridge", "forest"), mcoef) for part, value in (
+        ("out of fold rmspe", M.holdout_rmspe(oof, LABEL, f"b_{name}")), ("weights", weight))]
     tests = test_parts[0]
     for p in test_parts[1:]:
         tests = tests.unionByName(p)
     avg = tests.groupBy("ID").agg(F.array(F.avg("b_ridge"), F.avg("b_forest")).alias("meta"))
     out = avg.select("ID", M.linear_prediction("meta", m0, mcoef).alias(LABEL))
-    result = _publish(spark, "salary_stacked", out, truth)
+    result = _publish(spark, "salary_stacked", out, truth, report, out_dir)
     tr.unpersist()
     return result

@@ -145,39 +145,38 @@ def test_distributed_descent_equals_local(spark):
     assert all(local[k] == pytest.approx(spread[k], abs=1e-12) for k in local)
 
 
-def test_network_train_matches_numpy(spark):
-    rng = np.random.default_rng(7)
-    X = rng.normal(size=(30, 5))
-    y = rng.normal(size=30)
-    rows = [(i, 4, "network5", "train", X[i].tolist(), None, float(y[i])) for i in range(30)]
-    rows += [(100, 4, "network5", "query", [0.1, 0.2, 0.3, 0.4, 0.5], None, None)]
-    got = descent.network_train(_points(spark, rows)).collect()[0]
-    w1, w2, w3 = learners.fixed_network_weights()
-    W1, W2, W3 = np.array(w1), np.array(w2), np.array(w3).reshape(3, 1)
-    b1, b2, b3 = np.zeros((1, 2)), np.zeros((1, 3)), np.zeros((1, 1))
-    yy = y.reshape(-1, 1)
-
-    def sig(z):
-        return 1 / (1 + np.exp(-z))
-
-    for _ in range(200):
-        a1 = sig(X @ W1 + b1)
-        a2 = sig(a1 @ W2 + b2)
-        yh = a2 @ W3 + b3
-        dz3 = -2 * (yy - yh)
-        dW3, db3 = a2.T @ dz3, dz3.sum(0, keepdims=True)
-        dz2 = dz3 @ W3.T * a2 * (1 - a2)
-        dW2, db2 = a1.T @ dz2, dz2.sum(0, keepdims=True)
-        dz1 = dz2 @ W2.T * a1 * (1 - a1)
-        dW1, db1 = X.T @ dz1, dz1.sum(0, keepdims=True)
-        for param, grad in ((W3, dW3), (b3, db3), (W2, dW2), (b2, db2), (W1, dW1), (b1, db1)):
-            param -= 0.001 * grad
-
-    def fwd(x):
-        return sig(sig(x @ W1 + b1) @ W2 + b2) @ W3 + b3
-
-    assert got.y_hat == pytest.approx(fwd(np.array([[0.1, 0.2, 0.3, 0.4, 0.5]]))[0, 0], abs=1e-10)
-    assert got.train_sse == pytest.approx(float(((yy - fwd(X)) ** 2).sum()), abs=1e-9)
+def test_network_training_follows_the_numeric_gradient(spark):
+    rng = np.random.default_rng(21)
+    inputs, targets = rng.uniform(-1, 1, (25, 5)), rng.uniform(0, 2, 25)
+    model = descent.network_model(lr=0.01, steps=3)
+    params, shift = model.init(), 1e-5 * np.eye(25)
+    for _ in range(model.steps):
+        slope = [(model.loss(params + e, inputs, targets) - model.loss(params - e, inputs, targets)) / 2e-5 for e in shift]
+        params = params - 0.01 * np.array(slope)
+    rows = [(i, 4, "network5", "train", x.tolist(), None, float(t)) for i, (x, t) in enumerate(zip(inputs, targets))]
+    asked = [[0.5, -0.5, 0.0, 1.0, 2.0]]
+    rows.append((99, 4, "network5", "query", asked[0], None, None))
+    got = descent.network_train(_points(spark, rows), lr=0.01, steps=3).first()
+    assert got.y_hat == pytest.approx(descent.network_predict(params, np.array(asked))[0], abs=1e-7)
+    assert got.train_sse == pytest.approx(model.loss(params, inputs, targets), abs=1e-6)
+
+
+def test_network_starts_from_the_fixed_weights(spark):
+    points = _points(spark, [(1, 4, "network5", "query", [1.0, 2.0, 3.0, 4.0, 5.0], None, None)])
+    forward = learners.network_forward(points).first().y_hat
+    assert descent.network_predict(descent.network_start(), np.array([[1.0, 2, 3, 4, 5]]))[0] == pytest.approx(forward)
+
+
+def test_constant_feature_far_from_zero_has_no_coefficient(spark):
+    rng = np.random.default_rng(8)
+    x = rng.normal(size=(300, 5)) + [0, 1e6, 0, 0, 0]
+    x[:, 2] = 1234.567
+    y = 1.0 + x @ [2.0, -1.0, 0, 0, 0.5] + 1e6
+    rows = [(i, 1, "network5", "train", v.tolist(), None, float(t)) for i, (v, t) in enumerate(zip(x, y))]
+    got = linear.linear_fit(_points(spark, rows)).first()
+    assert got.coef[2] == 0
+    assert np.allclose(got.coef, [2, -1, 0, 0, 0.5], atol=1e-6)
+    assert got.intercept == pytest.approx(1e6 + 1, abs=0.1)
 
 
 def test_standard_scale_matches_numpy(spark, sf_dir):
@@ -193,21 +192,25 @@ def test_standard_scale_matches_numpy(spark, sf_dir):
             assert np.allclose(got[r.point_id], (np.array(r.features) - mean) / sd, atol=1e-9)
 
 
-def test_knn_against_brute_force(spark):
-    rng = np.random.default_rng(11)
-    pts = np.vstack([rng.normal([8, 2.5], 1.5, (60, 2)), rng.normal([2.5, 8], 1.5, (60, 2))])
-    pts = np.clip(pts, 0, 10).round(1)  # rounding makes distance ties
-    labels = ["Comedy"] * 60 + ["Action"] * 60
-    rows = [(i, 1, "movies", "train", pts[i].tolist(), labels[i], None) for i in range(120)]
-    queries = [[5.5, 6.0], [0.0, 0.0], [25.0, -30.0], [8.0, 2.5], [2.5, 8.0], [5.0, 5.0]]
-    rows += [(1000 + j, 1, "movies", "query", q, None, None) for j, q in enumerate(queries)]
-    got = {r.point_id: (r.label, r.votes) for r in learners.knn_classify(_points(spark, rows)).collect()}
-    for j, q in enumerate(queries):
-        d = ((pts - np.array(q)) ** 2).sum(1)
-        order = sorted(range(120), key=lambda i: (d[i], i))[:7]
-        labs = [labels[i] for i in order]
-        best = max(dict.fromkeys(labs), key=lambda lab: labs.count(lab))
-        assert got[1000 + j] == (best, labs.count(best))
+def _nearest_vote(train, query, k=7):
+    """Label with most votes among the k nearest (id, point, label) rows, the nearest winning ties."""
+    near = sorted(train, key=lambda r: (math.dist(r[1], query) ** 2, r[0]))[:k]
+    votes = [label for _, _, label in near]
+    winner = max(votes, key=lambda label: (votes.count(label), -votes.index(label)))
+    return winner, votes.count(winner)
+
+
+@pytest.mark.parametrize("outlier", [None, [1e6, -1e6]])
+def test_knn_with_ties_gaps_and_an_outlier(spark, outlier):
+    # A lattice gives many equal distances, and its missing middle gives empty cells.
+    lattice = [[float(x), float(y)] for x in range(20) for y in range(20) if not 6 < x < 13]
+    places = lattice + ([outlier] if outlier else [])
+    train = [(i, p, "Action" if (i * 7) % 3 else "Comedy") for i, p in enumerate(places)]
+    asked = [[3.0, 3.0], [9.5, 9.5], [-4.0, 30.0], [19.0, 0.0], [5e5, -5e5]]
+    rows = [(i, 1, "movies", "train", p, label, None) for i, p, label in train]
+    rows += [(5000 + i, 1, "movies", "query", q, None, None) for i, q in enumerate(asked)]
+    got = {r.point_id - 5000: (r.label, r.votes) for r in learners.knn_classify(_points(spark, rows)).collect()}
+    assert got == {i: _nearest_vote(train, q) for i, q in enumerate(asked)}
 
 
 def test_pass_rates_cover_all_questions(spark, sf_dir):
@@ -224,3 +227,14 @@ def test_grade_answers_sums_to_pass_rates(spark, sf_dir):
     overall = {r.question: (r.passed, r.total) for r in E.pass_rates(spark, sf_dir).collect()}
     sums = per_student.groupby("question")[["passed", "total"]].sum()
     assert {q: (int(r.passed), int(r.total)) for q, r in sums.iterrows()} == overall
+
+
+def test_check_tables_keep_the_text_of_failed_answers(spark, sf_dir, tmp_path):
+    E.grade_answers(spark, sf_dir, str(tmp_path))
+    answers = read_table(spark, sf_dir, "student_answers")
+    for question, value in (("q1", "actual_angle"), ("q4", "actual_class"), ("q5", "actual")):
+        table = spark.read.parquet(f"{tmp_path}/{question}_check")
+        unread = table.where(F.col(value).isNull())
+        assert unread.where("error IS NOT NULL").count() == unread.join(
+            answers.where((F.col("question") == question) & F.col("answer").isNotNull()),
+            ["student_id", "case_id"], "left_semi").count() > 0

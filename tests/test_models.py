@@ -108,8 +108,8 @@ def test_networks_learn_a_planted_signal(spark):
     rng = np.random.default_rng(3)
     X = rng.normal(size=(2000, 3))
     y = X @ np.array([1.0, -2.0, 0.5]) + 0.05 * rng.normal(size=2000)
-    df = spark.createDataFrame([(x.tolist(), float(t)) for x, t in zip(X, y)],
-                               "features array<double>, y double").repartition(4)
+    df = spark.createDataFrame([(i, x.tolist(), float(t)) for i, (x, t) in enumerate(zip(X, y))],
+                               "ID long, features array<double>, y double").repartition(4)
     states = NN.train_many(df, [NN.MLPConfig(hidden=(16,), alpha=1e-4, lr=0.01, batch=64, max_epochs=60),
                                 NN.MLPConfig(hidden=(8, 8), alpha=1e-4, lr=0.01, batch=64, max_epochs=60,
                                              seed=7)], 3)
@@ -129,3 +129,18 @@ def test_pca_ridge_law(spark, sf_dir, median_rmspe):
 
 def test_linear_cv_law_and_floor(spark, sf_dir, median_rmspe):
     _check_law(spark, sf_dir, SM.salary_linear_cv(spark, sf_dir), "salary_average", median_rmspe, 1000.0)
+
+
+def test_networks_need_validation_rows(spark):
+    df = spark.createDataFrame([(1, [1.0], 1.0, False)], "ID long, features array<double>, y double, _valid boolean")
+    with pytest.raises(ValueError, match="validation"):
+        NN.train_many(df, [NN.MLPConfig()], 1)
+
+
+def test_recipe_writes_its_report(spark, sf_dir, tmp_path):
+    SM.salary_linear_cv(spark, sf_dir, out_dir=str(tmp_path))
+    report = {(r.part, r.name): r.value for r in spark.read.parquet(f"{tmp_path}/report").collect()}
+    assert {name for part, name in report if part == "coefficients"} == set(SM.LINEAR_CV_FEATURES)
+    folds = [report["folds", f"rmspe fold {k}"] for k in range(5)]
+    assert report["folds", "rmspe mean"] == pytest.approx(sum(folds) / 5)
+    assert report["truth", "rmspe"] > 0
