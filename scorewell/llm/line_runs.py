@@ -64,7 +64,9 @@ def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
     rows = docs.select(F.struct("*").alias("row"), docs[id_column].alias("doc_id"), docs[text_column].alias("text"),
                        F.xxhash64(docs[text_column]).alias("text_hash"))
     joined = rows.join(found, ["doc_id", "text_hash"], "left")
-    left = F.array_join(F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("lines", i)), "\n")
+    # Both the split and the set difference are computed once per text, so long documents take linear time.
+    others = lambda x: F.transform(F.array_except(F.sequence(F.lit(0), F.size(x) - 1), "lines"), lambda i: F.get(x, i))
+    left = F.array_join(F.transform(F.array(F.split("text", "\n")), others)[0], "\n")
     cut = joined.withColumn("text", F.when(F.col("lines").isNull(), F.col("text")).otherwise(left))
     kept = cut.where(F.col("lines").isNull() | F.col("text").rlike(_WORD))
     return kept.select(*(F.col("text").alias(c) if c == text_column else F.col("row")[c].alias(c) for c in docs.columns))
