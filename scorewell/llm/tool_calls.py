@@ -21,7 +21,13 @@ _TYPES = {"string": str, "number": (int, float), "integer": int, "boolean": bool
 
 
 def canonical_json(value: object) -> str:
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    """One text for equal values; a ValueError for numbers that JSON cannot hold."""
+    return _writable(json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False))
+
+
+def _writable(text: str) -> str:
+    """The text with halves of surrogate pairs, which no file can hold, as escapes."""
+    return text.encode("utf-8", "backslashreplace").decode()
 
 
 def schema_error(value: object, schema: dict, at: str = "arguments") -> str | None:
@@ -103,9 +109,13 @@ def _message(schemas: dict, called: object, call_id: object, name: object, argum
         return "result without a call", canonical_json({"id": call_id, "result": content})
     try:
         parsed, error = json.loads(arguments or ""), None
-    except ValueError:
+    except (ValueError, RecursionError):
         parsed, error = arguments, "arguments are no JSON"
     if name not in schemas:
         error = "unknown tool"
     error = error or schema_error(parsed, schemas[name]) or ("waits for itself" if null(step) is None else None)
-    return error, canonical_json({"id": call_id, "name": name, "arguments": parsed, "result": content})
+    message = {"id": call_id, "name": name, "arguments": parsed, "result": content}
+    try:
+        return error and _writable(error), canonical_json(message)
+    except (ValueError, RecursionError):
+        return "arguments are no JSON", canonical_json(message | {"arguments": arguments})

@@ -132,6 +132,21 @@ def test_tool_calls_follow_their_parents(spark):
     assert link_tool_calls(calls.where("false"), results.where("false"), schemas).count() == 0
 
 
+def test_arguments_that_json_cannot_hold_are_reported(spark):
+    # Made-up arguments: numbers out of range, half an emoji, and deep nesting.
+    arguments = ['{"a": NaN}', '{"a": 1e999}', '{"a": "\\ud83d"}', '{"\\ud83d": 1}', "[" * 100_000, None]
+    calls = spark.createDataFrame([(1, f"c{i}", None, "f", a) for i, a in enumerate(arguments)],
+                                  "conv_id long, call_id string, parent_id string, name string, arguments string")
+    results = spark.createDataFrame([], "conv_id long, call_id string, content string")
+    schemas = {"f": {"type": "object", "properties": {"a": {}}, "additionalProperties": False}}
+    found = {r.call_id: r for r in link_tool_calls(calls, results, schemas).collect()}
+    no_json = "arguments are no JSON"
+    assert [found[f"c{i}"].error for i in range(6)] == [no_json, no_json, None, "arguments.\\ud83d is not allowed", no_json, no_json]
+    strict = lambda r: json.loads(r.message, parse_constant=lambda x: pytest.fail(x))
+    assert strict(found["c2"])["arguments"] == {"a": "\ud83d"}
+    assert all(strict(r)["name"] == "f" for r in found.values())
+
+
 def test_languages_are_told_apart_on_held_out_texts(spark, empty):
     draw = random.Random(2)
     parts = {"aa": ["the", "ing", "wh", "ou", "sh"], "bb": ["sch", "ung", "ein", "ü", "ver"], "cc": ["ción", "ado", "ez", "ñ", "que"]}
