@@ -53,6 +53,8 @@ def entrant_stats(matched: DataFrame, *, deadline: str | None = grades.DEFAULT_D
         F.bool_or((p > grades.RANGE_HIGH) | (p < grades.RANGE_LOW)).alias("any_out_of_range"),
         (F.min(p) == F.max(p)).alias("constant"),
     ]
+    if "submitted_at" in matched.columns:
+        aggs.append(F.max("submitted_at").alias("last_upload"))
     if deadline is not None and "submitted_at" in matched.columns:
         aggs.append((F.max("submitted_at") > F.lit(deadline).cast("timestamp_ntz")).alias("late"))
     else:

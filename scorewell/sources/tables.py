@@ -45,6 +45,7 @@ SCHEMAS: dict[str, T.StructType] = {
                                ("answer", _S), ("prob", _D)),
     "gradebook_lines": _schema(("sheet", _S), ("line_no", _I), ("line", _S)),
     "country_series": _schema(("series_id", _L), ("payload", _S)),
+    "national_series": _schema(("series_id", _L), ("payload", _S)),
     "events": _schema(("event_id", _L), ("ts", _TS), ("user_id", _L), ("event_type", _S),
                       ("value", _D), ("props", _S)),
 }

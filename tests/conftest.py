@@ -19,7 +19,7 @@ from scorewell.session import build_session, use_checkpoint_dir_if_unset
 
 TABLES = ["salary_train", "salary_test", "salary_truth", "cost_of_living", "country_facts",
           "submissions", "vote_cases", "vector_pairs", "labelled_points", "student_answers",
-          "gradebook_lines", "country_series", "events"]
+          "gradebook_lines", "country_series", "national_series", "events"]
 
 
 def data_root() -> str:
