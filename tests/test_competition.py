@@ -152,3 +152,15 @@ def test_baseline_and_deadline_are_parameters(spark, small_dir):
     strict = C.results(spark, small_dir, baseline=5.0, deadline="2026-03-02 00:00:00").toPandas().set_index("student_id")
     assert (usual.rmspe.dropna() == strict.rmspe[usual.rmspe.dropna().index]).all()
     assert not usual.equals(strict)
+
+
+def test_summary_of_hand_made_results(spark):
+    # Made-up results; the last entrant has no usable score.
+    rows = [("a", 8.0, 1, 0.32), ("b", 20.0, 4, 0.8), ("c", 50.0, 7, 2.0), ("d", 25.0, 4, 1.0), ("e", None, None, None)]
+    results = spark.createDataFrame(rows, "student_id string, rmspe double, tier int, competition_score double")
+    found = scoring.performance_summary(results).first()
+    assert (found.total_students, found.best_rmspe, found.worst_rmspe) == (5, 8.0, 50.0)
+    assert (found.median_rmspe, found.mean_rmspe) == (22.5, 25.75)
+    assert found.std_rmspe == pytest.approx((sum((x - 25.75) ** 2 for x in (8, 20, 50, 25)) / 3) ** 0.5)
+    assert (found.above_baseline, found.below_baseline) == (1, 2)
+    assert found.grade_distribution == {1: 1, 4: 2, 7: 1}
