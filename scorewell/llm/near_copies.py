@@ -72,15 +72,19 @@ def near_copy_groups(docs: DataFrame, id_column: str = "doc_id", text_column: st
     """
     prints = saved(docs.select(docs[id_column].alias("doc_id"),
                                simhash_column(docs[text_column], shingle_words).alias("fingerprint")), "fingerprints")
-    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("smallest"))
-    joined = components(near_fingerprints(distinct.select("fingerprint"), max_bits))
-    groups = distinct.join(joined, distinct["fingerprint"] == joined["node"], "left").select(
-        distinct["fingerprint"], "smallest", F.coalesce("component", distinct["fingerprint"]).alias("group"))
+    groups = _grouped(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("smallest")), max_bits)
     least = groups.groupBy("group").agg(F.min("smallest").alias("component_id"))
     named = groups.join(least, "group").select("fingerprint", "component_id")
     return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
+def _grouped(distinct: DataFrame, max_bits: int) -> DataFrame:
+    """``fingerprint, smallest, group``: the component of each distinct fingerprint, named by one of them."""
+    joined = components(near_fingerprints(distinct.select("fingerprint"), max_bits))
+    return distinct.join(joined, distinct["fingerprint"] == joined["node"], "left").select(
+        distinct["fingerprint"], "smallest", F.coalesce("component", distinct["fingerprint"]).alias("group"))
+
+
 def near_fingerprints(distinct: DataFrame, max_bits: int) -> DataFrame:
     """Links ``a, b`` that connect all distinct fingerprints within ``max_bits`` bits."""
     if not 0 <= max_bits < _BYTES:
@@ -162,7 +166,25 @@ def _forest(prints: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
 
 def keep_first_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                       shingle_words: int = 5, max_bits: int = 3) -> DataFrame:
-    """``docs`` with one document of each group of near copies, the one with the smallest id."""
-    groups = near_copy_groups(docs, id_column, text_column, shingle_words, max_bits)
-    copies = groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_id"))
-    return docs.join(copies, docs[id_column].eqNullSafe(copies["_id"]), "left_anti")
+    """``docs`` with one row of each group of near copies, the one with the smallest id.
+
+    Null ids come last. Among equal ids the text's hash decides, and of rows
+    that share id and text one stays, so ids may be missing or repeated.
+    """
+    # Whole rows in one column, so that no name of theirs meets another.
+    rows = docs.select(F.struct("*").alias("row"), docs[id_column].alias("doc_id"),
+                       F.xxhash64(docs[text_column]).alias("text_hash"))
+    prints = saved(docs.select(docs[id_column].alias("doc_id"), F.xxhash64(docs[text_column]).alias("text_hash"),
+                               simhash_column(docs[text_column], shingle_words).alias("fingerprint")), "fingerprints")
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")
+    keys = prints.groupBy("fingerprint", "doc_id", "text_hash").agg(F.count("*").alias("n"))
+    groups = _grouped(keys.groupBy("fingerprint").agg(F.min(F.struct(key.alias("key"), "n")).alias("smallest")), max_bits)
+    first = groups.groupBy("group").agg(F.min("smallest").alias("first")).select(
+        F.col("first.key.doc_id").alias("first_id"), F.col("first.key.text_hash").alias("first_hash"), F.col("first.n").alias("n"))
+    first = saved(first, "first_copies")
+    same = F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.col("text_hash") == F.col("first_hash"))
+    single = rows.join(first.where("n = 1"), same, "left_semi").select("row")
+    # Only rows that share id and text are gathered; their other columns decide, whatever the order of reading.
+    equal = rows.join(first.where("n > 1"), same, "left_semi").groupBy("doc_id", "text_hash").agg(
+        F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row")).select("row")
+    return single.unionAll(equal).select(*(F.col("row")[c].alias(c) for c in docs.columns))

@@ -232,6 +232,16 @@ def test_near_copies_keep_one_document_of_each_group(odd, empty):
     assert near_copy_groups(empty).count() == 0
 
 
+def test_near_copies_need_no_unique_ids(spark, empty):
+    a, b, c, d = (" ".join(f"{x}{i}" for i in range(60)) for x in "abcd")
+    rows = [(1, a), (None, a), (None, b), (None, b), (None, c), (2, d), (2, d), (2, "own words of another text"), (3, a)]
+    docs = spark.createDataFrame([(i, t, "en", "s", str(n), 1) for n, (i, t) in enumerate(rows)], SCHEMA)
+    kept = keep_first_copies(docs, shingle_words=3)
+    assert kept.columns == docs.columns and keep_first_copies(empty).count() == 0
+    found = sorted(((r.doc_id, r.text) for r in kept.collect()), key=str)
+    assert found == sorted([(1, a), (None, b), (None, c), (2, d), (2, "own words of another text")], key=str)
+
+
 def repeated_by_hand(texts, min_words):
     seen, out = set(), {}
     for doc, text in enumerate(texts):
