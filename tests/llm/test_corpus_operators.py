@@ -243,19 +243,27 @@ def test_near_copies_need_no_unique_ids(spark, empty):
 
 
 def repeated_by_hand(texts, min_words):
+    placed = [[(i, x) for i, x in enumerate((text or "").split("\n")) if WORD.search(x)] for text in texts]
+    runs = [[[tuple(x for _, x in own[i:i + n]) for n in (1, 2, 4, 8) if i + n <= len(own)] for i in range(len(own))] for own in placed]
+    times = Counter(r for doc in runs for own in doc for r in own)
+    recurs = lambda n, words: n > sum(map(len, placed)) ** ((1 - words / min_words) / 2)
     seen, out = set(), {}
-    for doc, text in enumerate(texts):
-        lines = [x if WORD.search(x) else None for x in (text or "").split("\n")]
-        runs = [[tuple(lines[i:j]) for j in range(i + 1, len(lines) + 1) if None not in lines[i:j]] for i in range(len(lines))]
+    for doc, own_lines in enumerate(placed):
         stretches = []
-        for i, own in enumerate(runs):
-            length = max((len(r) for r in own if r in seen), default=0)
+        for i, own in enumerate(runs[doc]):
+            longest = max((r for r in own if r in seen), default=(), key=len)
             seen.update(own)
-            if length and stretches and i < stretches[-1][1]:
-                stretches[-1][1] = max(stretches[-1][1], i + length)
-            elif length:
-                stretches.append([i, i + length])
-        found = [i for a, b in stretches if sum(len(lines[k].split()) for k in range(a, b)) >= min_words for i in range(a, b)]
+            if longest and stretches and i < stretches[-1][1]:
+                stretches[-1][1:] = max(stretches[-1][1], i + len(longest)), min(stretches[-1][2], times[longest])
+            elif longest:
+                stretches.append([i, i + len(longest), times[longest]])
+        found = []
+        for a, b, n in stretches:
+            words = [len(x.split()) for _, x in own_lines[a:b]]
+            if recurs(n, sum(words)):
+                found += range(own_lines[a][0], own_lines[b - 1][0] + 1)
+            else:
+                found += [i for (i, x), w in zip(own_lines[a:b], words) if recurs(times[x,], w)]
         if found:
             out[doc] = found
     return out
@@ -279,6 +287,16 @@ def test_only_later_copies_of_lines_go(spark, empty):
     assert drop_repeated_lines(docs.unionAll(docs.where("doc_id = 0"))).count() == 5
 
 
+def test_blank_lines_and_few_words_shield_no_copies(spark):
+    block = "one two\n\nthree four\n \nfive six\n\nseven eight"
+    docs = documents(spark, [f"start\n{block}\nend", f"other\n\n{block}\n\nlast", "rare line\nx1", "x2\nrare line",
+                             *(f"text{i}\nall rights are reserved" for i in range(40))])
+    left = {r.doc_id: r.text for r in drop_repeated_lines(docs).collect()}
+    assert left[0] == f"start\n{block}\nend" and left[1] == "other\n\n\nlast"
+    assert left[3] == "x2\nrare line"
+    assert left[4] == "text0\nall rights are reserved" and all(left[4 + i] == f"text{i}" for i in range(1, 40))
+
+
 def test_mix_comes_near_its_targets(spark, empty):
     draw = random.Random(9)
     rows = [(i, "w " * draw.randint(0, 30), draw.choice(["a", "b", "c", "d", None])) for i in range(4000)] + [(5000, None, "a"), (5001, " x", "tiny")]
