@@ -157,13 +157,22 @@ def test_languages_are_told_apart_on_held_out_texts(spark, empty):
     found = {r.doc_id: r for r in identify_languages(docs, models, known=docs.where("doc_id < 200")).collect()}
     assert np.mean([found[i].lang_pred == lang for i, _, lang in rows[200:]]) > 0.98
     assert all(found[i].lang_pred == "und" and found[i].score == 0 for i in (900, 901, 902))
-    keys = models.levels[3][0]
-    context = keys[keys >> np.uint64(16) == keys[0] >> np.uint64(16)][:1] >> np.uint64(16) << np.uint64(16)
     letters = np.append(models.levels[0][0], np.uint64(7))
-    assert np.allclose(np.exp(models.log_probabilities(context | letters)).sum(axis=0), 1, atol=1e-3)
+    context = np.full(len(letters), models.levels[3][2][0])
+    assert np.allclose(np.exp(models.log_probabilities(np.column_stack((context, letters)))).sum(axis=0), 1, atol=1e-3)
     assert {r.lang_pred for r in identify_languages(docs, fit_language_models(empty)).collect()} == {"und"}
 
 
+def test_letters_beyond_sixteen_bits_have_a_language(spark):
+    adlam, bold, han = ("".join(chr(first + i) for i in range(20)) for first in (0x1E922, 0x1D400, 0x20000))
+    rows = [(0, adlam, "ff"), (1, "plain words of another language", "en"), (2, han, "zh"), (3, adlam[3:12].upper(), None),
+            (4, han[5:15], None), (5, bold, None), (6, "\U0001F600 12", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = {r.doc_id: r for r in identify_languages(docs, fit_language_models(docs)).collect()}
+    assert [found[i].lang_pred for i in (0, 1, 2, 3, 4, 6)] == ["ff", "en", "zh", "ff", "zh", "und"]
+    assert found[5].lang_pred != "und" and found[5].score > 0
+
+
 def test_quality_counts_match_a_plain_count(spark, odd, empty):
     draw = random.Random(4)
     texts = ["\n".join(" ".join(draw.choices("a b c # d|e É".split(), k=draw.randint(0, 9))) for _ in range(6)) for _ in range(60)]
