@@ -13,6 +13,7 @@ from scorewell.llm.quality_net import fit_quality_network, quality_score
 from scorewell.llm.quality_rules import quality_verdicts
 from scorewell.llm.source_mix import mix_sources
 from scorewell.llm.token_files import read_token_files, write_token_files
+from scorewell.llm.toxicity import fit_toxicity_model, toxicity_score
 from scorewell.session import run_folder
 from scorewell.sources.tables import table_path
 
@@ -76,3 +77,13 @@ def predicted_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = spark.read.parquet(table_path(data_dir, "labels")).where(~_held_out())
     scored = docs.select("doc_id", _held_out().alias("held_out"), quality_score(docs["text"], fit_quality_network(docs, labels)).alias("score"))
     return scored.withColumn("predicted", F.when(F.col("score") >= 0.7, 1).otherwise(0))
+
+
+def predicted_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability that each document is toxic, by a classifier fitted on two thirds of the labels."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    docs = _documents(spark, data_dir).select("doc_id", "text")
+    labels = spark.read.parquet(table_path(data_dir, "labels")).where(~held_out)
+    score = toxicity_score(docs["text"], fit_toxicity_model(docs, labels))
+    return docs.select("doc_id", held_out.alias("held_out"), score.alias("score")).withColumn(
+        "predicted", F.when(F.col("score") >= 0.7, 1).otherwise(0))
