@@ -100,7 +100,7 @@ def _text_counts(labelled: DataFrame) -> np.ndarray:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader, counts = NgramReader(), np.zeros((2, 1 << _BITS), np.int64)
+        reader, counts = NgramReader(), np.zeros((2, 1 << _BITS), np.int32)
         for batch in batches:
             for text, label in zip(batch.column(0), batch.column(1).to_pylist()):
                 counts[label, reader.read(text.as_py())] += 1
@@ -111,7 +111,7 @@ def _text_counts(labelled: DataFrame) -> np.ndarray:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for i, part in zip(batch.column(0).to_pylist(), batch.column(1)):
-                sums[i] = sums.get(i, 0) + np.frombuffer(part.as_py(), np.int64).reshape(2, -1)
+                sums[i] = sums.get(i, np.int64(0)) + np.frombuffer(part.as_py(), np.int32).reshape(2, -1)
         if sums:
             yield _rows(sums)
 
@@ -142,7 +142,8 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, id_column: str = "doc
         labels[id_column].alias("id"), labels[label_column].cast("int").alias("label"))
     texts = docs.select(docs[id_column].alias("id"), docs[text_column].alias("text"))
     n = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
-    clean, toxic = _text_counts(texts.join(known, "id").select("text", "label"))
+    # Labels grow with the documents, so they are never sent whole to every task.
+    clean, toxic = _text_counts(texts.join(known.hint("merge"), "id").select("text", "label"))
     model = ToxicityModel(toxic, clean, n.get(1, 0), n.get(0, 0), min_texts, min_ratio)
     chosen = [known.where(F.col("label") == x).orderBy(F.xxhash64("id"), "id").limit(per_label) for x in (0, 1)]
     sample = (texts.where(F.coalesce(F.length("text"), F.lit(0)) <= max_chars)
