@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 _WINDOW = 7
 _MIN_CHUNKS = 32
+_MAX_CHUNKS = 128
 _FACTOR = np.uint32(0x01000193)
 _ALPHABET = np.frombuffer(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", np.uint8)
 _RUN = re.compile(rb"(.)\1{3,}", re.DOTALL)
@@ -47,6 +48,8 @@ def fingerprint(text: str | None) -> str:
 
 def _signature(rolling: np.ndarray, ends: np.ndarray) -> str:
     starts = np.concatenate(([0], np.flatnonzero(ends[:-1]) + 1))
+    # Only texts that repeat themselves have more chunks than this; neighbours are then taken together.
+    starts = starts[::-(-len(starts) // _MAX_CHUNKS)]
     sums = np.add.reduceat(rolling, starts, dtype=np.uint32)
     letters = _ALPHABET[sums >> np.uint32(26)].tobytes()
     # Long runs say little and would drown the rest.

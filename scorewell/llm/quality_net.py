@@ -112,7 +112,7 @@ def fit_quality_network(docs: DataFrame, labels: DataFrame, id_column: str = "do
     good, bad = counts.get(1, 0), counts.get(0, 0)
     network.prior = float(np.log((good + 1) / (bad + 1)))
     chosen = [known.where(F.col(label_column) == x).orderBy(F.xxhash64(id_column), id_column).limit(per_label) for x in (0, 1)]
-    sample = (docs.where(F.length(text_column) <= max_chars).join(F.broadcast(chosen[0].unionAll(chosen[1])), id_column)
+    sample = (docs.select(id_column, text_column).where(F.length(text_column) <= max_chars).join(F.broadcast(chosen[0].unionAll(chosen[1])), id_column)
               .select(text_column, label_column, id_column).toPandas().sort_values(id_column))
     texts = {x: [_bytes(t) for t in sample.loc[sample[label_column] == x, text_column]] for x in (0, 1)}
     if texts[0] and texts[1]:

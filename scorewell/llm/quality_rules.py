@@ -22,7 +22,7 @@ _WINDOW = 5
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 #: Shares, and how far above its group's upper quartile one may lie in any case.
-SLACK = {"symbols": 0.04, "capitals": 0.3, "repeated_lines": 0.3, "word_length": 3.0}
+SLACK = {"symbols": 0.01, "capitals": 0.05, "repeated_lines": 0.25, "word_length": 0.5}
 SPREAD = 4.0
 MIN_GROUP = 200
 
@@ -64,7 +64,7 @@ def text_counts(text: Column) -> list[Column]:
 
 def quality_verdicts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", lang_column: str = "lang",
                      source_column: str = "source") -> DataFrame:
-    """One row per document: its counts, ``base_failed`` and ``kept``.
+    """One row per document: its language, source, counts, ``base_failed`` and ``kept``.
 
     A document fails outright with fewer than ten words, or with over a fifth
     of them in repeated five-word windows; null texts have no words. The others
@@ -85,7 +85,7 @@ def quality_verdicts(docs: DataFrame, id_column: str = "doc_id", text_column: st
     joined = judged.join(limits, judged["lang"].eqNullSafe(limits["_lang"]) & judged["source"].eqNullSafe(limits["_source"]), "left")
     within = reduce(lambda a, b: a & b, (F.col(c) <= F.col(f"{c}_limit") for c in SLACK))
     return joined.select(
-        "doc_id", "text_hash", "n_words", "word_chars", "n_symbols", F.col("n_dup_lines").cast("long").alias("n_dup_lines"),
+        "doc_id", judged["lang"], judged["source"], "text_hash", "n_words", "word_chars", "n_symbols", F.col("n_dup_lines").cast("long").alias("n_dup_lines"),
         "n_repeat_words", "base_failed", (~F.col("base_failed") & F.coalesce(within, F.lit(True))).alias("kept"))
 
 
@@ -105,9 +105,11 @@ def group_limits(shares: DataFrame) -> DataFrame:
                        *(limit(c, slack).alias(f"{c}_limit") for c, slack in SLACK.items()))
 
 
-def keep_good(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", **columns: str) -> DataFrame:
+def keep_good(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", lang_column: str = "lang",
+              source_column: str = "source") -> DataFrame:
     """``docs`` without the rows that the quality rules reject; all columns stay."""
-    rejected = quality_verdicts(docs, id_column, text_column, **columns).where("NOT kept").select(
-        F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
-    same = docs[id_column].eqNullSafe(rejected["_id"]) & (F.xxhash64(docs[text_column]) == rejected["_hash"])
+    rejected = quality_verdicts(docs, id_column, text_column, lang_column, source_column).where("NOT kept").select(
+        F.col("doc_id").alias("_id"), F.col("lang").alias("_lang"), F.col("source").alias("_source"), F.col("text_hash").alias("_hash"))
+    same = (docs[id_column].eqNullSafe(rejected["_id"]) & docs[lang_column].eqNullSafe(rejected["_lang"])
+            & docs[source_column].eqNullSafe(rejected["_source"]) & (F.xxhash64(docs[text_column]) == rejected["_hash"]))
     return docs.join(rejected, same, "left_anti")

@@ -49,7 +49,7 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text counts of each document and whether the quality rules keep it."""
-    return quality_verdicts(_documents(spark, data_dir)).drop("text_hash")
+    return quality_verdicts(_documents(spark, data_dir)).drop("lang", "source", "text_hash")
 
 
 def repeated_line_runs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,8 @@
 Every source is a queue of its documents in shuffled order. A document's
 virtual finish time is the number of words its source has sent, itself
 included, divided by the source's target. Sorted by finish time, the sources
-advance in step, and the mix ends where the total budget is used up. A source
+advance in step, and the mix ends where the total budget is used up. Where a long
+document would cross the end, its source sends the next ones that fit. A source
 whose target exceeds its size starts again, up to ``max_repeats`` times.
 """
 
@@ -87,8 +88,11 @@ def mix_sources(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     totals = targets.agg(F.sum("source_size").alias("budget"), F.sum("source_rows").alias("n")).first()
     budget, n = totals["budget"] or 0, totals["n"] or 0
     slot = F.floor(F.col("finish") * F.lit(max(1, n // _BUCKET_ROWS)))
-    mixed = running_total(timed, "words", ["finish", "source", "shuffled", "doc_id"], slot, "mixed")
-    taken = (mixed.where(F.col("mixed") <= budget).groupBy("doc_id", "source", "size", "shuffled")
+    order = ["finish", "source", "shuffled", "doc_id"]
+    # A source that is through with its target by then sends no more.
+    in_mix = (F.col("mixed") <= budget) & (F.col("finish") <= 1)
+    mixed = saved(running_total(timed, "words", order, slot, "mixed").withColumn("taken", in_mix).drop("mixed"), "mixed")
+    taken = (_with_gaps_filled(mixed, targets, order, slot).groupBy("doc_id", "source", "size", "shuffled")
              .agg(F.count("*").alias("copies")))
     key = ["doc_id", "source", "size", "shuffled"]
     kept = taken.select(*(F.col(c).alias(f"_{c}") for c in key), "copies")
@@ -100,13 +104,33 @@ def mix_sources(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
                       (copies * F.col("size")).alias("taken"), "shuffled")
 
 
+def _with_gaps_filled(mixed: DataFrame, targets: DataFrame, order: list[str], slot: Column) -> DataFrame:
+    """The taken copies, and of sources that miss their target by a hundredth or more the next ones that fit.
+
+    A pass takes copies no larger than the gap until one would cross it. The
+    others wait for the next pass, so each is shorter, and most mixes need none.
+    """
+    taken, left = mixed.where("taken"), mixed.where("NOT taken")
+    while True:
+        sent = taken.groupBy("source").agg(F.sum("words").alias("sent"))
+        gap = targets["target"] - F.coalesce(sent["sent"], F.lit(0))
+        gaps = (targets.join(sent, targets["source"].eqNullSafe(sent["source"]), "left").where(gap > 0.01 * targets["target"])
+                .select(targets["source"].alias("_source"), gap.alias("gap")))
+        fitting = left.join(gaps, left["source"].eqNullSafe(gaps["_source"])).where("words <= gap").drop("_source")
+        filled = saved(running_total(fitting, "words", order, slot, "filled", ["source"])
+                       .withColumn("taken", F.col("filled") <= F.col("gap")).select(*mixed.columns), "filled")
+        if filled.isEmpty():
+            return taken
+        taken, left = taken.unionAll(filled.where("taken")), filled.where("NOT taken")
+
+
 def draw_mix(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source",
              max_repeats: int = MAX_REPEATS, seed: int = 1) -> DataFrame:
     """The mix itself: each row of ``docs`` as often as the mix holds it, with all its columns."""
     mix = mix_sources(docs, id_column, text_column, source_column, max_repeats, seed)
-    drawn = mix.where("copies > 0").select("doc_id", "shuffled", "copies").distinct()
+    drawn = mix.where("copies > 0").select("doc_id", F.col("source").alias("of"), "shuffled", "copies").distinct()
     # Whole rows in one column, so that no name of theirs meets another.
-    rows = docs.select(F.struct("*").alias("row"), docs[id_column].alias("id"),
+    rows = docs.select(F.struct("*").alias("row"), docs[id_column].alias("id"), docs[source_column].alias("source"),
                        F.xxhash64(F.lit(seed), docs[id_column], docs[text_column]).alias("hash"))
-    same = rows["id"].eqNullSafe(drawn["doc_id"]) & (rows["hash"] == drawn["shuffled"])
+    same = rows["id"].eqNullSafe(drawn["doc_id"]) & rows["source"].eqNullSafe(drawn["of"]) & (rows["hash"] == drawn["shuffled"])
     return rows.join(drawn, same).select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")

@@ -114,7 +114,7 @@ def write_token_files(docs: DataFrame, folder: str, id_column: str = "doc_id", t
     gives an empty folder of files, and other columns are ignored.
     """
     tokens = saved(_tokenised(docs, id_column, text_column, tokenizer_file, end_id), "tokens", "none")
-    counts = tokens.select("doc_id", "ids").mapInArrow(_count_ids, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    counts = tokens.select(F.explode("counts").alias("id", "n")).groupBy("id").agg(F.sum("n").alias("n"))
     # One row per id of the vocabulary, however large the corpus.
     counted = counts.orderBy("id").toPandas()
     frequencies = FrequencyTable.scale(counted["n"].to_numpy()) if len(counted) else counted["n"]
@@ -140,7 +140,7 @@ def write_token_files(docs: DataFrame, folder: str, id_column: str = "doc_id", t
             start += len(ids)
 
     arrow_schema = to_arrow_schema(schema)
-    (tokens.repartitionByRange(*order).sortWithinPartitions(*order).drop("checksum")
+    (tokens.where("counts IS NULL").select("doc_id", "ids", "checksum").repartitionByRange(*order).sortWithinPartitions(*order).drop("checksum")
      .mapInArrow(encode, schema).write.option("compression", "none").parquet(f"{folder}/blocks"))
 
 
@@ -179,16 +179,27 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _tokenised(docs: DataFrame, id_column: str, text_column: str, tokenizer_file: str | None, end_id: int) -> DataFrame:
+    """``doc_id, checksum, ids`` of every document, and one more row per task that counts its ids in ``counts``."""
     tokenizer = read_tokenizer(tokenizer_file)
     source = docs.select(docs[id_column].alias("doc_id"), docs[text_column].alias("text"))
-    schema = T.StructType([source.schema["doc_id"], T.StructField("checksum", T.LongType()), T.StructField("ids", T.BinaryType())])
+    schema = T.StructType([source.schema["doc_id"], T.StructField("checksum", T.LongType()), T.StructField("ids", T.BinaryType()),
+                           T.StructField("counts", T.MapType(T.LongType(), T.LongType()))])
+    arrow_schema = to_arrow_schema(schema)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = token_encoder(tokenizer, end_id)
+        encoder, counts = token_encoder(tokenizer, end_id), np.zeros(0, np.int64)
         for batch in batches:
             ids = [encoder.encode(t.as_py()) for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(map(zlib.crc32, ids), pa.int64()),
-                                              pa.array(map(_squeezed, ids), pa.binary())], schema.names)
+                                              pa.array(map(_squeezed, ids), pa.binary()), pa.nulls(len(ids), arrow_schema.types[-1])],
+                                             schema=arrow_schema)
+            more = np.bincount(np.frombuffer(b"".join(ids), "<u4"), minlength=len(counts))
+            more[:len(counts)] += counts
+            counts = more
+        found = np.flatnonzero(counts)
+        if len(found):
+            row = {"doc_id": None, "checksum": None, "ids": None, "counts": list(zip(found.tolist(), counts[found].tolist()))}
+            yield pa.RecordBatch.from_pylist([row], schema=arrow_schema)
 
     return source.mapInArrow(encode, schema)
 
@@ -203,16 +214,6 @@ def _unsqueezed(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view("<u4").ravel()
 
 
-def _count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(0, np.int64)
-    for _, parts in _blocks(batches):
-        more = np.bincount(np.concatenate(parts), minlength=len(counts))
-        more[:len(counts)] += counts
-        counts = more
-    ids = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(counts[ids])], ["id", "n"])
-
-
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[np.ndarray]]]:
     """Ids and token arrays of whole documents, about ``_BLOCK_TOKENS`` at a time."""
     doc_ids, parts, size = [], [], 0

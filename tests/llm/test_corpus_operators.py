@@ -14,6 +14,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from scorewell.llm.fingerprints import fingerprint, fingerprint_column, likeness
 from scorewell.llm.language_id import fit_language_models, identify_languages
@@ -351,3 +352,31 @@ def test_network_tells_junk_on_held_out_texts(spark, odd):
     assert np.mean([(scores[i] >= 0.7) == (i % 3 > 0) for i in range(160, 240)]) > 0.95
     assert all(0 <= r[0] <= 1 for r in odd.select(quality_score(odd["text"], network)).collect())
     assert zlib.crc32(np.array([fit_quality_network(docs, labels.where("quality = 1")).score("x")]).tobytes())
+
+
+def test_sources_fill_the_gap_a_long_document_leaves(spark):
+    rows = [(i, "w " * 20, "short") for i in range(300)] + [(1000 + i, "w " * (1500 if i == 0 else 10), "long") for i in range(200)]
+    for seed in range(4):
+        found = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"), seed=seed).toPandas()
+        sources = found.groupby("source").agg(target=("target", "first"), taken=("taken", "sum"))
+        assert (abs(sources.taken / sources.target - 1) < 0.02).all()
+
+
+def test_one_document_in_two_sources_is_judged_and_drawn_for_each(spark):
+    good = [(i, " ".join(f"w{(i * 7 + k) % 97}" for k in range(40)), "b") for i in range(400)]
+    junk = "plain words with ### some ### signs ### among them and more words to read here"
+    noisy = [(1000 + i, junk + f" x{i}", "a") for i in range(400)]
+    both = [(5000, junk, "a"), (5000, junk, "b")]
+    docs = spark.createDataFrame(good + noisy + both, "doc_id long, text string, source string").withColumn("lang", F.lit("en"))
+    assert [r.source for r in keep_good(docs).where("doc_id = 5000").collect()] == ["a"]
+    assert draw_mix(docs).count() == mix_sources(docs).toPandas().copies.sum()
+
+
+def test_a_text_that_repeats_itself_has_a_short_fingerprint():
+    print_ = fingerprint("0 1 " * 250_000)
+    assert len(print_) < 300 and print_ == fingerprint("0 1 " * 250_000)
+
+
+def test_documents_may_have_a_column_named_like_the_label(spark, odd):
+    labels = spark.createDataFrame([(2, 0), (3, 1)], "doc_id long, quality int")
+    assert fit_quality_network(odd.withColumn("quality", F.lit(1)), labels, steps=1)
