@@ -71,9 +71,9 @@ def stack_labelled(frames: dict[str, DataFrame], label: str = "label") -> DataFr
 
 
 def usable_points(points: DataFrame, width: int | None = None) -> Column:
-    """Features present and free of nulls (and of ``width`` when given)."""
+    """Features present and free of nulls and NaN (and of ``width`` when given)."""
     f = F.col("features")
-    cond = f.isNotNull() & ~has_null(f)
+    cond = f.isNotNull() & ~has_null(f) & ~F.exists(f, F.isnan)
     if width is not None:
         cond = cond & (F.size(f) == width)
     return cond
@@ -265,5 +265,5 @@ def knn_classify(points: DataFrame, k: int = 7, kind: str = "movies",
            .groupBy("qid").agg(F.array_sort(F.collect_list(F.struct("rn", "label"))).alias("top")))
     vote = majority_label(F.transform("top", lambda t: t["label"]))
     voted = top.select("qid", vote["label"].alias("label"), vote["votes"].alias("votes"))
-    return all_queries.where("usable").join(voted, "qid", "left").select(
+    return all_queries.join(voted, "qid", "left").select(
         F.col("qid").alias("point_id"), "dataset_id", "label", "votes")

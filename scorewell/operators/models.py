@@ -8,8 +8,6 @@ trees themselves) is comparable.
 
 from __future__ import annotations
 
-import logging
-
 import numpy as np
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
@@ -21,8 +19,6 @@ from scorewell.operators import features as FE
 from scorewell.operators.linear import fit_per_group
 from scorewell.sources.tables import COST_COLUMNS
 
-log = logging.getLogger(__name__)
-
 TREE_FEATURES = COST_COLUMNS + ["role_freq"]
 
 
@@ -66,37 +62,6 @@ def boosted(rounds: int = 100, rate: float = 0.1, depth: int = 6, min_leaf: int
                         featuresCol=features, labelCol=label, lossType="squared")
 
 
-def best_round(errors: list[float], patience: int) -> tuple[int, bool]:
-    """1-based round with the lowest error, and whether ``patience`` later
-    rounds all failed to beat it (the stop rule is then settled)."""
-    best = int(np.argmin(errors))
-    return best + 1, len(errors) - (best + 1) >= patience
-
-
-def early_stopped_boosting(train: DataFrame, valid: DataFrame, make, max_rounds: int = 1000,
-                           patience: int = 50, first_try: int = 100):
-    """Fit boosting, choosing the round count by the validation stop rule.
-
-    Fits ``make(rounds)`` for a growing round budget until the best
-    validation round is followed by ``patience`` rounds without gain (or the
-    budget reaches ``max_rounds``), then refits with exactly that many
-    rounds; the per-round sampling is seeded, so the refit repeats the same
-    first trees. Returns (model, rounds, validation errors per round).
-    """
-    budget = min(first_try, max_rounds)
-    while True:
-        model = make(budget).fit(train)
-        errors = model.evaluateEachIteration(valid, "squared")
-        rounds, settled = best_round(list(errors), patience)
-        if settled or budget >= max_rounds:
-            break
-        budget = min(max_rounds, budget * 2)
-    if rounds != budget:
-        model = make(rounds).fit(train)
-    log.info("boosting kept %d of %d rounds", rounds, budget)
-    return model, rounds, list(errors)
-
-
 def per_id(pred: DataFrame, col: str = "prediction", id_col: str = "ID") -> DataFrame:
     """One prediction per ID (rows duplicated by repeated cost keys are averaged)."""
     return pred.groupBy(id_col).agg(F.avg(col).alias(col))

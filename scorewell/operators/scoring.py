@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from scorewell.functions import grades
+from scorewell.functions import formats, grades
 from scorewell.functions.metrics import rmspe
 from scorewell.sources.tables import nan_to_null, require_columns
 
@@ -120,6 +120,15 @@ def unmatched_entrants(submissions: DataFrame, truth: DataFrame, *, id_col: str
     return per.where(F.col("_matched") == 0).select("student_id", "rows")
 
 
+
+def detailed_leaderboard(results: DataFrame) -> DataFrame:
+    """All entrants with their metrics as texts for publication."""
+    return results.select(
+        "rank", "student_id", formats.percent("rmspe").alias("rmspe"), grades.grade_label(F.col("tier")).alias("grade"), "percentile",
+        formats.ratio("competition_score").alias("vs_baseline"), "tier", "penalty_rmspe", "num_predictions",
+        formats.money("avg_prediction").alias("avg_prediction"), formats.money("std_prediction").alias("std_prediction"))
+
+
 def leaderboard(results: DataFrame, top_n: int | None = 10) -> DataFrame:
     """Top ``top_n`` entrants (all when None or 0) with grade labels."""
     ordered = results.orderBy(F.col("rmspe").asc_nulls_last(), F.col("student_id").asc())

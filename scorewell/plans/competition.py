@@ -49,6 +49,16 @@ def leaderboard(spark: SparkSession, data_dir: str, **rules) -> DataFrame:
     return scoring.leaderboard(results(spark, data_dir, **rules), top_n=10)
 
 
+
+def detailed_leaderboard(spark: SparkSession, data_dir: str, out_dir: str | None = None, **rules) -> DataFrame:
+    """The complete leaderboard, formatted, and written as CSV in order of rank."""
+    folder = out_dir or run_folder(spark, "detailed_leaderboard")
+    board = write_table(scoring.detailed_leaderboard(results(spark, data_dir, **rules)), f"{folder}/board")
+    # One row per entrant, in one file so that its order lasts.
+    write_csv(board.orderBy("rank", "student_id"), f"{folder}/csv", single_file=True)
+    return board
+
+
 def performance_summary(spark: SparkSession, data_dir: str, **rules) -> DataFrame:
     return scoring.performance_summary(results(spark, data_dir, **rules))
 

@@ -8,12 +8,28 @@ from pyspark.sql import functions as F
 
 from scorewell.functions import grades
 from scorewell.functions.metrics import rmspe
-from scorewell.operators import scoring
+from scorewell.operators import scoring, standings
 from scorewell.operators import series as SR
 from scorewell.plans.salary_features import salary_medians
 from scorewell.session import run_folder
 from scorewell.sources.sinks import write_table
 from scorewell.sources.tables import nan_to_null, read_table
+from scorewell.streaming.uploads import latest_view, upload_entries
+
+
+
+def daily_standings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The leaderboard at the end of every day with uploads, with each entrant's climb or fall."""
+    return standings.daily_standings(scoring.matched_uploads(
+        read_table(spark, data_dir, "submissions"), read_table(spark, data_dir, "salary_truth")))
+
+
+def copied_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of entrants whose latest predictions agree, and on how many test rows."""
+    uploads = read_table(spark, data_dir, "submissions").withColumn("delivery", F.lit(0).cast("long"))
+    current = latest_view(upload_entries(uploads)).where("salary_average IS NOT NULL")
+    asked = read_table(spark, data_dir, "salary_test").select("ID")
+    return standings.copied_predictions(current.join(asked, "ID", "left_semi").select("student_id", "ID", "salary_average"))
 
 
 def state_salary_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,3 +175,32 @@ WITH v AS (
 SELECT t.ID, count(value) AS entrants, avg(value) AS mean_prediction, median(value) AS median_prediction
 FROM salary_test t LEFT JOIN c USING (ID) GROUP BY t.ID
 """
+
+DAILY_STANDINGS_SQL = """
+WITH m AS (
+  SELECT s.student_id, s.submitted_at::DATE AS day, t.salary_average AS y,
+    CASE WHEN isnan(s.salary_average) THEN NULL ELSE s.salary_average END AS p
+  FROM submissions s JOIN salary_truth t USING (ID)
+), e AS (
+  SELECT d.day, m.student_id, CASE WHEN bool_or(p IS NULL) THEN NULL WHEN count_if(y <> 0) = 0 THEN 0
+      ELSE 100 * sqrt(sum(((y - p) / y) ** 2) FILTER (y <> 0) / count_if(y <> 0)) END AS exact
+  FROM (SELECT DISTINCT day FROM m) d JOIN m ON m.day <= d.day GROUP BY ALL
+), r AS (SELECT *, rank() OVER (PARTITION BY day ORDER BY exact NULLS LAST) AS rank FROM e)
+SELECT day, student_id, round_even(exact, 4) AS rmspe, rank,
+  lag(rank) OVER (PARTITION BY student_id ORDER BY day) - rank AS rank_change FROM r
+"""
+
+COPIED_PREDICTIONS_SQL = """
+WITH ranked AS (
+  SELECT student_id, ID, rank() OVER (PARTITION BY student_id, ID ORDER BY submitted_at DESC) AS r,
+    CASE WHEN isnan(salary_average) THEN NULL ELSE salary_average END AS p
+  FROM submissions
+), c AS (
+  SELECT student_id, ID, max(p) AS p FROM ranked WHERE r = 1 AND ID IN (SELECT ID FROM salary_test) GROUP BY ALL HAVING max(p) IS NOT NULL
+), n AS (SELECT student_id, count(*) AS n FROM c GROUP BY ALL)
+SELECT a.student_id AS student_a, b.student_id AS student_b, count(*) AS identical, least(any_value(x.n), any_value(y.n)) AS smaller,
+  count(*) / least(any_value(x.n), any_value(y.n)) AS share
+FROM c a JOIN c b ON a.ID = b.ID AND a.p = b.p AND a.student_id < b.student_id
+  JOIN n x ON x.student_id = a.student_id JOIN n y ON y.student_id = b.student_id
+GROUP BY ALL
+"""

@@ -256,11 +256,11 @@ KNN_CLASSIFY_SQL = """
 WITH t AS (
   SELECT dataset_id, point_id AS tid, label, features[1] AS tx, features[2] AS ty FROM labelled_points
   WHERE kind = 'movies' AND split = 'train' AND label IS NOT NULL AND features IS NOT NULL
-    AND len(features) = 2 AND list_count(features) = 2
+    AND len(features) = 2 AND list_count(features) = 2 AND NOT isnan(features[1]) AND NOT isnan(features[2])
 ), q AS (
   SELECT dataset_id, point_id, features[1] AS qx, features[2] AS qy FROM labelled_points
   WHERE kind = 'movies' AND split = 'query' AND features IS NOT NULL
-    AND len(features) = 2 AND list_count(features) = 2
+    AND len(features) = 2 AND list_count(features) = 2 AND NOT isnan(features[1]) AND NOT isnan(features[2])
 ), d AS (
   SELECT q.point_id, q.dataset_id, t.tid, t.label,
     row_number() OVER (PARTITION BY q.point_id ORDER BY (t.tx - q.qx) ^ 2 + (t.ty - q.qy) ^ 2, t.tid) AS rn
@@ -269,8 +269,7 @@ WITH t AS (
 c AS (SELECT point_id, dataset_id, label, count(*) AS cnt, min(rn) AS first FROM k GROUP BY ALL),
 b AS (SELECT *, row_number() OVER (PARTITION BY point_id ORDER BY cnt DESC, first) AS w FROM c)
 SELECT q.point_id, q.dataset_id, b.label, CAST(b.cnt AS INTEGER) AS votes
-FROM (SELECT point_id, dataset_id FROM labelled_points WHERE kind = 'movies' AND split = 'query'
-        AND features IS NOT NULL AND len(features) = 2 AND list_count(features) = 2) q
+FROM (SELECT point_id, dataset_id FROM labelled_points WHERE kind = 'movies' AND split = 'query') q
 LEFT JOIN b ON q.point_id = b.point_id AND b.w = 1
 """
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scorewell.operators import features as FE
+from scorewell.operators.locations import match_locations as matched_locations
 from scorewell.operators.quantiles import exact_group_median
 from scorewell.operators.unsupervised import CentredPCA, assign_clusters, best_kmeans
 from scorewell.sources.tables import COST_COLUMNS, read_table
@@ -117,6 +118,12 @@ def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return test.select("ID", "features")
 
 
+
+def match_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cost table's key for every test row, found in spite of case, spaces and accents."""
+    return matched_locations(_t(spark, data_dir, "salary_test"), _t(spark, data_dir, "cost_of_living"))
+
+
 def enrichment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return FE.enrichment_coverage(_t(spark, data_dir, "salary_test"),
                                   _t(spark, data_dir, "cost_of_living"))
@@ -460,3 +467,17 @@ ROLE_SHARES_SQL = """
 SELECT role, count(*) AS n, count(*) / sum(count(*)) OVER () AS share
 FROM salary_train WHERE role IS NOT NULL GROUP BY role
 """
+
+MATCH_LOCATIONS_SQL = """
+WITH k AS (SELECT DISTINCT country, state, city, lower(trim(nfc_normalize(country))) AS a, lower(trim(nfc_normalize(state))) AS b,
+    lower(trim(nfc_normalize(city))) AS c FROM cost_of_living),
+f AS (SELECT *, row_number() OVER (PARTITION BY a, b, c ORDER BY country, state, city) AS place FROM k)
+SELECT t.ID, CASE WHEN e.country IS NOT NULL THEN 'exact' WHEN f.country IS NOT NULL THEN 'repaired' ELSE 'none' END AS match,
+  CASE WHEN e.country IS NOT NULL THEN e.country ELSE f.country END AS cost_country,
+  CASE WHEN e.country IS NOT NULL THEN e.state ELSE f.state END AS cost_state,
+  CASE WHEN e.country IS NOT NULL THEN e.city ELSE f.city END AS cost_city
+FROM salary_test t
+LEFT JOIN k e ON t.country = e.country AND t.state IS NOT DISTINCT FROM e.state AND t.city IS NOT DISTINCT FROM e.city
+LEFT JOIN f ON f.place = 1 AND lower(trim(nfc_normalize(t.country))) = f.a AND lower(trim(nfc_normalize(t.state))) IS NOT DISTINCT FROM f.b
+  AND lower(trim(nfc_normalize(t.city))) IS NOT DISTINCT FROM f.c
+"""

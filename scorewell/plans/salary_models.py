@@ -18,6 +18,8 @@ from scorewell.functions.metrics import regression_metrics, rmspe
 from scorewell.operators import features as FE
 from scorewell.operators import models as M
 from scorewell.operators import neural as NN
+from scorewell.operators.boosting import BoostedTrees, boost
+from scorewell.operators.fold_sums import compare_salary_models, ordered_folds
 from scorewell.plans import salary_features as SF
 from scorewell.session import run_folder
 from scorewell.sources.sinks import write_predictions, write_table
@@ -83,31 +85,54 @@ def gradient_boosting_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.per_id(model.transform(te)).select("ID", "prediction")
 
 
-def _early_stop_job(spark: SparkSession, data_dir: str, depth: int) -> DataFrame:
-    tr, te, _ = _tree_data(spark, data_dir)
+def _boosted_salaries(spark: SparkSession, data_dir: str, with_test: bool = True, **settings) -> tuple[BoostedTrees, DataFrame | None]:
+    """Boosted trees that stop by a fifth of the training rows, and the test rows' inputs."""
+    train, test, costs, _ = _inputs(spark, data_dir)
+    tr, te, cols = M.tree_feature_frames(train, test if with_test else None, costs)
     split = FE.holdout_column("ID")
-    fit_part, valid_part = tr.where(split == "train"), tr.where(split == "validation")
+    return boost(tr.where(split == "train"), tr.where(split == "validation"), cols, **settings), te
+
+
+# Trees of at most 31 leaves; rows are drawn anew every five rounds.
+LEAF_LIMITED = {"depth": 5, "max_leaves": 31, "redraw_rows": 5}
 
-    def make(rounds: int):
-        return M.boosted(rounds, 0.1, depth, 2, rows=0.8, cols="0.8")
 
-    model, rounds, _ = M.early_stopped_boosting(fit_part, valid_part, make)
-    return M.per_id(model.transform(te)).select(
-        "ID", "prediction", F.lit(rounds).cast("int").alias("rounds"))
+def _predicted_with_rounds(model: BoostedTrees, rows: DataFrame) -> DataFrame:
+    return M.per_id(model.predict(rows)).select("ID", "prediction", F.lit(len(model.trees)).cast("int").alias("rounds"))
 
 
 def boosting_early_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Depth 6, rate 0.1, 80% rows and features, stop 50 rounds after the best."""
-    return _early_stop_job(spark, data_dir, depth=6)
+    """Depth 6, rate 0.1, 80% of rows and features per round, stop 50 rounds after the best."""
+    return _predicted_with_rounds(*_boosted_salaries(spark, data_dir))
 
 
 def boosting_leaf_limited(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trees of at most 31 leaves (depth 4, so at most 16), same sampling and stop rule.
+    """The same with trees of at most 31 leaves.
 
-    MLlib grows trees level by level and samples rows every round and
-    features every split, so the leaf bound is met through depth.
+    ``pyspark.ml`` grows trees level by level, so a tree of depth 5 loses the
+    split that gains least if it has 32 leaves.
     """
-    return _early_stop_job(spark, data_dir, depth=4)
+    return _predicted_with_rounds(*_boosted_salaries(spark, data_dir, **LEAF_LIMITED))
+
+
+def split_count_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the leaf-limited boosted trees split on each feature, as counts and shares."""
+    model, _ = _boosted_salaries(spark, data_dir, with_test=False, **LEAF_LIMITED)
+    counts = model.split_counts()
+    total = max(1, sum(counts.values()))
+    return spark.createDataFrame([(c, n, n / total, len(model.trees)) for c, n in counts.items()],
+                                 "feature string, splits long, importance double, rounds int")
+
+
+
+def model_comparison(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
+    """Cross-validated errors of a median, a linear and a ridge model, the best one marked."""
+    train = read_table(spark, data_dir, "salary_train")
+    rows = train.where(F.col(LABEL).isNotNull() & ~F.isnan(LABEL)).dropDuplicates(["ID"])
+    index = FE.cost_index_table(read_table(spark, data_dir, "cost_of_living"))
+    known = write_table(FE.hierarchical_value(rows, index, "col_index").select("ID", "role", "col_index", LABEL),
+                        run_folder(spark, "model_comparison"))
+    return compare_salary_models(ordered_folds(known, "ID", folds), folds)
 
 
 def tree_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -417,27 +442,19 @@ def salary_distill_linear(spark: SparkSession, data_dir: str, out_dir: str | Non
     fit_rows, held = _holdout_parts(train)
     cols = SF.ENHANCED_FEATURES
     tr, te_all = SF.enhanced_frames(fit_rows, held.unionByName(test, allowMissingColumns=True), costs)
-    tr_v, (all_v,) = _teacher_inputs(tr, [te_all], cols)
-    deep, r1, _ = M.early_stopped_boosting(
-        tr_v, all_v.where(F.col(LABEL).isNotNull()),
-        lambda r: M.boosted(r, 0.1, 6, 2, rows=0.8, cols="0.8"), first_try=100)
-    leafy, r2, _ = M.early_stopped_boosting(
-        tr_v, all_v.where(F.col(LABEL).isNotNull()),
-        lambda r: M.boosted(r, 0.1, 4, 2, rows=0.8, cols="0.8", seed=43), first_try=100)
-    imp = (deep.featureImportances.toArray() + leafy.featureImportances.toArray()) / 2
-    imp = imp / imp.sum() if imp.sum() > 0 else imp
-
-    deep.setPredictionCol("t1")
-    leafy.setPredictionCol("t2")
+    held_out = te_all.where(F.col(LABEL).isNotNull())
+    deep = boost(tr, held_out, cols)
+    leafy = boost(tr, held_out, cols, seed=43, **LEAF_LIMITED)
+    imp = (deep.importance() + leafy.importance()) / 2
 
     def with_teachers(df: DataFrame) -> DataFrame:
-        return leafy.transform(deep.transform(df)).withColumn("t_mean", (F.col("t1") + F.col("t2")) / 2).withColumn(
+        return leafy.predict(deep.predict(df, "t1"), "t2").withColumn("t_mean", (F.col("t1") + F.col("t2")) / 2).withColumn(
             "weighted_sum", sum((F.col(c) * float(w) for c, w in zip(cols, imp)), F.lit(0.0)))
 
-    tr_t = with_teachers(tr_v)
-    all_t = with_teachers(all_v)
+    tr_t = with_teachers(tr)
+    all_t = with_teachers(te_all)
     valid_t = all_t.where(F.col(LABEL).isNotNull())
-    report = [("teachers", "rounds deep", r1), ("teachers", "rounds leaf-limited", r2)]
+    report = [("teachers", "rounds deep", len(deep.trees)), ("teachers", "rounds leaf-limited", len(leafy.trees))]
     for name, col in (("deep", "t1"), ("leaf-limited", "t2"), ("mean", "t_mean")):
         report.append(("teachers", f"rmspe {name}", M.holdout_rmspe(valid_t, LABEL, col)))
     student_cols = cols + ["t1", "t2", "t_mean", "weighted_sum"]

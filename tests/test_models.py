@@ -79,12 +79,6 @@ def test_tree_importance_sums_to_one(spark, sf_dir):
     assert pdf.importance.sum() == pytest.approx(1.0, abs=1e-9)
 
 
-def test_best_round_rule():
-    errs = [5, 4, 3, 3.5] + [3.1] * 50
-    assert M.best_round(errs, 50) == (3, True)
-    assert M.best_round(errs[:40], 50) == (3, False)
-
-
 def test_network_gradient_matches_finite_differences():
     rng = np.random.default_rng(0)
     sizes = [4, 5, 3, 1]

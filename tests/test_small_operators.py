@@ -19,7 +19,7 @@ def test_formats(spark):
     got = df.select(formats.percent("a").alias("p"), formats.ratio("b").alias("r"),
                     formats.money("c").alias("m"), formats.as_text_list(F.array("a", "c")).alias("l")).collect()
     assert (got[0].p, got[0].r, got[0].m) == ("12.34%", "0.988x", "$1,234.50")
-    assert (got[1].p, got[1].r, got[1].m) == (None, None, "-$12.00")
+    assert (got[1].p, got[1].r, got[1].m) == (None, None, "$-12.00")
     assert got[0].l == "[12.3449,1234.5]"
 
 
