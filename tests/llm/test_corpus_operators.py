@@ -380,3 +380,37 @@ def test_a_text_that_repeats_itself_has_a_short_fingerprint():
 def test_documents_may_have_a_column_named_like_the_label(spark, odd):
     labels = spark.createDataFrame([(2, 0), (3, 1)], "doc_id long, quality int")
     assert fit_quality_network(odd.withColumn("quality", F.lit(1)), labels, steps=1)
+
+
+def plain_kneser_ney(text, letters, order=4, discount=0.75):
+    """Log probability of a letter after others, straight from the definition, for texts of letters and single spaces."""
+    def grams(t, n):
+        padded = " " * (order - 1) + t + " "
+        return [padded[i - n + 1:i + 1] for i in range(order - 1, len(padded))]
+
+    counts = {order: Counter(grams(text, order))}
+    for n in range(order - 1, 0, -1):
+        counts[n] = Counter(g[1:] for g in counts[n + 1])
+
+    def probability(gram):
+        if not gram:
+            return 1 / (letters + 1)
+        same = {g: c for g, c in counts[len(gram)].items() if g[:-1] == gram[:-1]}
+        if not same:
+            return probability(gram[1:])
+        total = sum(same.values())
+        return max(same.get(gram, 0) - discount, 0) / total + discount * len(same) / total * probability(gram[1:])
+
+    return lambda t: -sum(np.log(probability(g)) for g in grams(t, order)) / (len(t) + 1)
+
+
+def test_cross_entropy_follows_the_definition(spark):
+    texts = {"a": "the cat sat on the mat and the dog sat on the log", "b": "le chat est sur le tapis et le chien est sur le banc"}
+    rows = [(i, t, lang) for i, (lang, t) in enumerate(texts.items())] + [(7, "the tapis sat xylo", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = identify_languages(docs, fit_language_models(docs)).collect()
+    models = {lang: plain_kneser_ney(t, len(set("".join(texts.values())))) for lang, t in texts.items()}
+    for r in found:
+        entropies = {lang: model(rows[min(r.doc_id, 2)][1]) for lang, model in models.items()}
+        assert r.lang_pred == min(entropies, key=entropies.get)
+        assert r.cross_entropy == pytest.approx(min(entropies.values()), rel=1e-5)
