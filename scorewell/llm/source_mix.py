@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from scorewell.llm.running import running_total
 from scorewell.llm.storage import saved
+from scorewell.operators.joins import broadcast_if_small
 
 MAX_REPEATS = 3
 _BUCKET_ROWS = 10_000
@@ -114,9 +115,9 @@ def _with_gaps_filled(mixed: DataFrame, targets: DataFrame, order: list[str], sl
     while True:
         sent = taken.groupBy("source").agg(F.sum("words").alias("sent"))
         gap = targets["target"] - F.coalesce(sent["sent"], F.lit(0))
-        gaps = (targets.join(sent, targets["source"].eqNullSafe(sent["source"]), "left").where(gap > 0.01 * targets["target"])
-                .select(targets["source"].alias("_source"), gap.alias("gap")))
-        fitting = left.join(gaps, left["source"].eqNullSafe(gaps["_source"])).where("words <= gap").drop("_source")
+        gaps = saved(targets.join(sent, targets["source"].eqNullSafe(sent["source"]), "left").where(gap > 0.01 * targets["target"])
+                .select(targets["source"].alias("_source"), gap.alias("gap")), "gaps")
+        fitting = left.join(broadcast_if_small(gaps), left["source"].eqNullSafe(gaps["_source"])).where("words <= gap").drop("_source")
         filled = saved(running_total(fitting, "words", order, slot, "filled", ["source"])
                        .withColumn("taken", F.col("filled") <= F.col("gap")).select(*mixed.columns), "filled")
         if filled.isEmpty():

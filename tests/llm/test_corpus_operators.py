@@ -385,7 +385,7 @@ def test_documents_may_have_a_column_named_like_the_label(spark, odd):
 def plain_kneser_ney(text, letters, order=4, discount=0.75):
     """Log probability of a letter after others, straight from the definition, for texts of letters and single spaces."""
     def grams(t, n):
-        padded = " " * (order - 1) + t + " "
+        padded = " " * (order - 1) + t
         return [padded[i - n + 1:i + 1] for i in range(order - 1, len(padded))]
 
     counts = {order: Counter(grams(text, order))}
@@ -401,7 +401,7 @@ def plain_kneser_ney(text, letters, order=4, discount=0.75):
         total = sum(same.values())
         return max(same.get(gram, 0) - discount, 0) / total + discount * len(same) / total * probability(gram[1:])
 
-    return lambda t: -sum(np.log(probability(g)) for g in grams(t, order)) / (len(t) + 1)
+    return lambda t: -sum(np.log(probability(g)) for g in grams(t, order)) / len(t)
 
 
 def test_cross_entropy_follows_the_definition(spark):
