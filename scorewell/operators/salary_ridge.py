@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler, VectorSizeHint
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,15 +53,8 @@ class SalaryRidge:
             OneHotEncoder(inputCols=[f"_{c}_at" for c in _LEVELS], outputCols=[f"_{c}_is" for c in _LEVELS]),
             VectorSizeHint(inputCol="_prices", size=len(columns)),  # a stream has no first row to tell
             VectorAssembler(inputCols=["_prices", *(f"_{c}_is" for c in _LEVELS)], outputCol="_inputs")]).fit(inputs)
-        direct = len(columns) + sum(len(x) for x in encoder.stages[0].labelsArray) <= _DIRECT_INPUTS
-        sums = inputs.agg(F.sum("n").alias("n"), F.sum(F.col("n") ** 2).alias("squares"), F.sum(F.col("n") * F.col("mean")).alias("total")).first()
-        off = inputs.agg(F.sum(F.col("n") * (F.col("mean") - sums["total"] / sums["n"]) ** 2)).first()[0]
-        # Spark takes the penalty per row and in deviations of the label, which its two solvers measure differently.
-        deviation = (off / (sums["n"] if direct else sums["n"] - sums["squares"] / sums["n"])) ** 0.5 if off else 1.0
-        regression = LinearRegression(
-            featuresCol="_inputs", labelCol="mean", weightCol="n", predictionCol="_prediction", standardization=False,
-            solver="normal" if direct else "l-bfgs", regParam=alpha * deviation / sums["n"], tol=1e-12, maxIter=1000)
-        fitted = regression.fit(encoder.transform(inputs))
+        n_inputs = len(columns) + sum(len(x) for x in encoder.stages[0].labelsArray)
+        fitted = penalised_regression(encoder.transform(inputs), n_inputs, alpha)
         inputs.unpersist()
         return cls(places, PipelineModel([*encoder.stages, fitted]))
 
@@ -80,6 +73,21 @@ class SalaryRidge:
             *(rows[c] for c in rows.columns if c != output), F.col("_prediction").alias(output))
 
 
+def penalised_regression(inputs: DataFrame, n_inputs: int, alpha: float) -> LinearRegressionModel:
+    """Ridge regression of ``mean`` on the vectors ``_inputs``; a row stands for ``n`` rows with this mean.
+
+    Minimises the summed squared error plus ``alpha`` times the squared coefficients.
+    """
+    direct = n_inputs <= _DIRECT_INPUTS
+    sums = inputs.agg(F.sum("n").alias("n"), F.sum(F.col("n") ** 2).alias("squares"), F.sum(F.col("n") * F.col("mean")).alias("total")).first()
+    off = inputs.agg(F.sum(F.col("n") * (F.col("mean") - sums["total"] / sums["n"]) ** 2)).first()[0]
+    # Spark takes the penalty per row and in deviations of the label, which its two solvers measure differently.
+    deviation = (off / (sums["n"] if direct else sums["n"] - sums["squares"] / sums["n"])) ** 0.5 if off else 1.0
+    return LinearRegression(
+        featuresCol="_inputs", labelCol="mean", weightCol="n", predictionCol="_prediction", standardization=False,
+        solver="normal" if direct else "l-bfgs", regParam=alpha * deviation / sums["n"], tol=1e-12, maxIter=1000).fit(inputs)
+
+
 def _with_prices(rows: DataFrame, places: DataFrame) -> DataFrame:
     """``rows`` with the inputs of the pipeline: prices of their place and names of their levels."""
     unknown = places.where("country IS NULL").first()["prices"]

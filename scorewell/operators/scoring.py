@@ -9,6 +9,8 @@ rank, percentile and median views then see one row per entrant only.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -270,6 +272,35 @@ def box_stats(values: DataFrame, col: str = "rmspe_raw") -> DataFrame:
                       F.when(F.col("n") > 0, F.col("_o")).cast("long").alias("outliers"))
 
 
+def distribution_chart(results: DataFrame, baseline: float = grades.DEFAULT_BASELINE) -> DataFrame:
+    """``panel, item, x, y``: every element drawn in the figure of the score distribution.
+
+    ``results`` has the unrounded ``rmspe_raw``; entrants without a score are
+    not drawn. Panels are 'histogram', 'marker', 'box', 'outlier', 'rank' and
+    'grade'. Without any score only the marker of the baseline is left.
+    """
+    scored = results.where("rmspe_raw IS NOT NULL")
+    box = box_stats(scored).where("n > 0")
+    reach = box.first() or {"lower_whisker": None, "upper_whisker": None}
+    nothing = F.lit(None)
+
+    def drawn(rows, panel, item, x, y):
+        value = lambda c: (F.col(c) if isinstance(c, str) else c).cast("double")
+        return rows.select(F.lit(panel).alias("panel"), F.col(item).cast("string").alias("item"), value(x).alias("x"), value(y).alias("y"))
+
+    values = ["q1", "median", "q3", "lower_whisker", "upper_whisker"]
+    outside = ~F.col("rmspe_raw").between(F.lit(reach["lower_whisker"]), F.lit(reach["upper_whisker"]))
+    parts = [
+        drawn(rmspe_histogram(scored), "histogram", "bin", "lo", "n"),
+        drawn(results.sparkSession.range(1).select(F.lit("baseline").alias("name")), "marker", "name", F.lit(baseline), nothing),
+        drawn(box.withColumn("name", F.lit("median")), "marker", "name", "median", nothing),
+        drawn(box.unpivot([], values, "name", "value"), "box", "name", nothing, "value"),
+        drawn(scored.where(outside), "outlier", "student_id", nothing, "rmspe_raw"),
+        drawn(scored, "rank", "student_id", "rank", "rmspe_raw"),
+        drawn(grade_distribution(scored), "grade", "grade", nothing, "pct")]
+    return reduce(DataFrame.unionAll, parts)
+
+
 def prediction_metrics(submissions: DataFrame, truth: DataFrame) -> DataFrame:
     """MSE, RMSE, MAE, R-squared and SSE per entrant over matched non-null rows."""
     from scorewell.functions.metrics import regression_metrics

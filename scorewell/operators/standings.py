@@ -54,3 +54,33 @@ def copied_predictions(current: DataFrame) -> DataFrame:
     smaller = F.least("n_a", "n_b")
     return pairs.join(of("a"), "student_a").join(of("b"), "student_b").select(
         "student_a", "student_b", "identical", smaller.alias("smaller"), (F.col("identical") / smaller).alias("share"))
+
+
+def rank_certainty(matched: DataFrame, width: float = 1.96) -> DataFrame:
+    """``student_id, ids, rmspe, low, high, best_rank, worst_rank``: the range of each entrant's score and place.
+
+    ``matched`` has ``student_id, ID, pred, truth``. The range reaches
+    ``width`` standard errors of the mean squared error to both sides; repeated
+    predictions of one ID are no separate evidence. Entrants with fewer than
+    two scored IDs are not listed.
+    """
+    error = F.pow((F.col("truth") - F.col("pred")) / F.col("truth"), 2)
+    scored = matched.where((F.abs("pred") < float("inf")) & (F.col("truth") != 0))
+    per_id = scored.groupBy("student_id", "ID").agg(F.count("*").cast("double").alias("c"), F.sum(error).alias("e"))
+    sums = per_id.groupBy("student_id").agg(
+        F.count("*").alias("ids"), F.sum("c").alias("n"), (F.sum("e") / F.sum("c")).alias("mean"),
+        F.var_samp("e").alias("var_e"), F.var_samp("c").alias("var_c"), F.covar_samp("e", "c").alias("cov")).where("ids >= 2")
+    # An ID's sum of deviations is e - mean * c; over all IDs these add up to 0.
+    spread = F.greatest(F.lit(0.0), F.col("var_e") - 2 * F.col("mean") * F.col("cov") + F.col("mean") ** 2 * F.col("var_c"))
+    reach = width * F.sqrt(F.col("ids") * spread) / F.col("n")
+    percent = lambda c: 100 * F.sqrt(F.greatest(F.lit(0.0), c))
+    ranges = sums.select("student_id", "ids", percent(F.col("mean")).alias("rmspe"), percent(F.col("mean") - reach).alias("low"),
+                         percent(F.col("mean") + reach).alias("high"))
+    # One row per entrant. Both ends of all ranges in one order tell how many end before or begin up to each.
+    end = lambda name, upper: F.struct(F.col(name).alias("at"), F.lit(upper).alias("upper"))
+    order = Window.orderBy("at", "upper")
+    placed = ranges.select("*", F.explode(F.array(end("low", 0), end("high", 1))).alias("end")).select("*", "end.*").select(
+        *ranges.columns, "upper", F.sum("upper").over(order).alias("ended"), F.sum(1 - F.col("upper")).over(order).alias("begun"))
+    return placed.groupBy(*ranges.columns).agg(
+        F.max(F.when(F.col("upper") == 0, F.col("ended") + 1)).alias("best_rank"),
+        F.max(F.when(F.col("upper") == 1, F.col("begun"))).alias("worst_rank"))

@@ -13,7 +13,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorewell.operators import scoring
+from scorewell.functions import grades
+from scorewell.operators import scoring, standings
 from scorewell.session import run_folder
 from scorewell.sources.sinks import write_csv, write_table
 from scorewell.sources.tables import read_table
@@ -99,6 +100,18 @@ def rmspe_box_stats(spark: SparkSession, data_dir: str, **rules) -> DataFrame:
     return scoring.box_stats(results(spark, data_dir, keep_raw=True, **rules))
 
 
+def distribution_chart(spark: SparkSession, data_dir: str, baseline: float = grades.DEFAULT_BASELINE,
+                       out_dir: str | None = None, **rules) -> DataFrame:
+    """All data of the score distribution's figure; the results behind it are written once."""
+    scored = results(spark, data_dir, keep_raw=True, baseline=baseline, **rules)
+    return scoring.distribution_chart(write_table(scored, f"{out_dir or run_folder(spark, 'distribution_chart')}/results"), baseline)
+
+
+def rank_certainty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far chance alone could move each entrant's score and place."""
+    return standings.rank_certainty(scoring.matched_uploads(*_inputs(spark, data_dir), time_col=None))
+
+
 def upload_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.upload_trend(*_inputs(spark, data_dir))
 
@@ -331,3 +344,19 @@ SELECT (SELECT student_id FROM res WHERE rmspe IS NOT NULL ORDER BY rmspe, stude
   count(*) AS entrants
 FROM res
 """
+
+RANK_CERTAINTY_SQL = """
+WITH e AS (
+  SELECT s.student_id, s.ID, ((t.salary_average - s.salary_average) / t.salary_average) ** 2 AS e
+  FROM submissions s JOIN salary_truth t USING (ID) WHERE isfinite(s.salary_average) AND t.salary_average <> 0
+), m AS (SELECT student_id, count(*) AS n, count(DISTINCT ID) AS k, avg(e) AS m FROM e GROUP BY ALL
+), d AS (SELECT student_id, ID, sum(e - m) AS d FROM e JOIN m USING (student_id) GROUP BY ALL
+), s AS (
+  SELECT student_id, k, m, sqrt(k / (k - 1) * sum(d ** 2)) / n AS s FROM d JOIN m USING (student_id) WHERE k >= 2 GROUP BY student_id, k, m, n
+), r AS (
+  SELECT student_id, k AS ids, 100 * sqrt(m) AS rmspe, 100 * sqrt(greatest(0, m - 1.96 * s)) AS low, 100 * sqrt(m + 1.96 * s) AS high FROM s
+)
+SELECT *, 1 + (SELECT count(*) FROM r o WHERE o.high < r.low) AS best_rank,
+  (SELECT count(*) FROM r) - (SELECT count(*) FROM r o WHERE o.low > r.high) AS worst_rank
+FROM r
+"""

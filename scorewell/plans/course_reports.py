@@ -10,6 +10,7 @@ from scorewell.functions import grades
 from scorewell.functions.metrics import rmspe
 from scorewell.operators import scoring, standings
 from scorewell.operators import series as SR
+from scorewell.plans import competition, exercises
 from scorewell.plans.salary_features import salary_medians
 from scorewell.session import run_folder
 from scorewell.sources.sinks import write_table
@@ -32,6 +33,22 @@ def copied_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return standings.copied_predictions(current.join(asked, "ID", "left_semi").select("student_id", "ID", "salary_average"))
 
 
+def student_transcript(spark: SparkSession, data_dir: str, **rules) -> DataFrame:
+    """One line per student over both parts of the course: answers and competition.
+
+    Students who took part in only one of them have nulls for the other.
+    """
+    questions = ["q1", "q2", "q3", "q4", "q5"]
+    answers = read_table(spark, data_dir, "student_answers").where(F.col("question").isin(questions))
+    everyone = answers.select("student_id").union(read_table(spark, data_dir, "submissions").select("student_id")).distinct()
+    rates = exercises.grade_answers(spark, data_dir).groupBy("student_id").agg(
+        *(F.max(F.when(F.col("question") == q, F.col("pct"))).alias(f"{q}_pct") for q in questions),
+        F.bround(100.0 * F.sum("passed") / F.sum("total"), 2).alias("answers_pct"))
+    scores = competition.score_submissions(spark, data_dir, **rules).select(
+        "student_id", "rmspe", "rank", grades.grade_label(F.col("tier")).alias("grade"))
+    return everyone.join(rates, "student_id", "left").join(scores, "student_id", "left")
+
+
 def state_salary_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median salary of every state beside the yearly figures of its country.
 
