@@ -64,24 +64,36 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dic
     than its parent's otherwise, so sorting by it puts parents first. Calls
     that wait for each other in a circle, or for one that does, have no step
     and are invalid. Of calls, or of results, with the same identifier the
-    smallest by text counts; rows with a null identifier are never linked and
-    are left out. A call without a result is valid and has a null result.
+    smallest by text is linked. The others, and rows with a null identifier,
+    are invalid rows of their own. A call without a result is valid and has a
+    null result.
     """
     key = ["conv_id", "call_id"]
-    first = lambda df, *columns: df.dropna(subset=key).groupBy(*key).agg(F.min(F.struct(*columns)).alias("_")).select(*key, "_.*")
-    single = saved(first(calls, "name", "arguments", "parent_id"), "calls")
-    linked = single.join(call_steps(single), key, "left").withColumn("called", F.lit(True)).join(
-        first(results, "content"), key, "full")
+    single, unlinked_calls = _one_per_identifier(calls, ["name", "arguments", "parent_id"])
+    answers, unlinked_results = _one_per_identifier(results, ["content"])
+    linked = single.join(call_steps(single), key, "left").withColumn("called", F.lit(True)).join(answers, key, "full")
+    rows = linked.unionByName(unlinked_calls.withColumn("called", F.lit(True)), True).unionByName(unlinked_results, True)
 
     @F.pandas_udf("error string, message string")
     def written(parts: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
         for columns in parts:
             yield pd.DataFrame([_message(schemas, *row) for row in zip(*columns)], columns=["error", "message"])
 
-    done = linked.withColumn("written", written("called", "call_id", "name", "arguments", "content", "step"))
+    done = rows.withColumn("written", written("fault", "called", F.col("call_id").cast("string"), "name", "arguments", "content", "step"))
     return done.select(*key, "step", F.col("written.error").isNull().alias("valid"), "written.error", "written.message")
 
 
+def _one_per_identifier(rows: DataFrame, columns: list[str]) -> tuple[DataFrame, DataFrame]:
+    """The smallest row of every identifier, and all other rows with their ``fault``."""
+    key = ["conv_id", "call_id"]
+    # Written once, so that the row numbers last.
+    numbered = saved(rows.select(*key, *columns, F.monotonically_increasing_id().alias("row")), "numbered")
+    first = saved(numbered.dropna(subset=key).groupBy(*key).agg(F.min(F.struct(*columns, "row")).alias("_")).select(*key, "_.*"), "linked")
+    fault = F.when(F.col("conv_id").isNull() | F.col("call_id").isNull(), "no identifier").otherwise("identifier is taken")
+    others = numbered.join(first.select("row"), "row", "left_anti").withColumn("fault", fault)
+    return first.drop("row"), others.drop("row", "parent_id")
+
+
 def call_steps(calls: DataFrame) -> DataFrame:
     """``conv_id, call_id, step``; null for calls in a circle or behind one.
 
@@ -101,19 +113,19 @@ def call_steps(calls: DataFrame) -> DataFrame:
     return up.select(*key, F.when(F.col("up").isNull(), F.col("step")).alias("step"))
 
 
-def _message(schemas: dict, called: object, call_id: object, name: object, arguments: object, content: object,
+def _message(schemas: dict, fault: object, called: object, call_id: object, name: object, arguments: object, content: object,
              step: object) -> tuple[str | None, str]:
     null = lambda x: None if pd.isna(x) else x
-    name, arguments, content = null(name), null(arguments), null(content)
+    fault, call_id, name, arguments, content = map(null, (fault, call_id, name, arguments, content))
     if null(called) is None:
-        return "result without a call", canonical_json({"id": call_id, "result": content})
+        return fault or "result without a call", canonical_json({"id": call_id, "result": content})
     try:
         parsed, error = json.loads(arguments or ""), None
     except (ValueError, RecursionError):
         parsed, error = arguments, "arguments are no JSON"
     if name not in schemas:
         error = "unknown tool"
-    error = error or schema_error(parsed, schemas[name]) or ("waits for itself" if null(step) is None else None)
+    error = fault or error or schema_error(parsed, schemas[name]) or ("waits for itself" if null(step) is None else None)
     message = {"id": call_id, "name": name, "arguments": parsed, "result": content}
     try:
         return error and _writable(error), canonical_json(message)

@@ -123,16 +123,41 @@ def test_tool_calls_follow_their_parents(spark):
         (2, "c6", None, "add", "{"), (None, "c7", None, "add", "{}")], "conv_id long, call_id string, parent_id string, name string, arguments string")
     results = spark.createDataFrame([(1, "c1", "3"), (1, "c1", "4"), (2, "c9", "lost")], "conv_id long, call_id string, content string")
     schemas = {"add": {"type": "object", "required": ["a"], "properties": {"a": {"type": "integer"}}}}
-    found = {(r.conv_id, r.call_id): r for r in link_tool_calls(calls, results, schemas).collect()}
+    found = {(r.conv_id, r.call_id): r for r in link_tool_calls(calls, results, schemas).where("coalesce(error, '') != 'identifier is taken'").collect()}
     assert {k: (r.step, r.error) for k, r in found.items()} == {
         (1, "c1"): (0, None), (1, "c2"): (1, "arguments.a is no integer"), (1, "c5"): (2, None),
         (1, "c3"): (None, "waits for itself"), (1, "c4"): (None, "waits for itself"), (2, "c1"): (0, "unknown tool"),
-        (2, "c6"): (0, "arguments are no JSON"), (2, "c9"): (None, "result without a call")}
+        (2, "c6"): (0, "arguments are no JSON"), (2, "c9"): (None, "result without a call"), (None, "c7"): (None, "no identifier")}
     assert found[1, "c1"].message == '{"arguments":{"a":1,"b":2},"id":"c1","name":"add","result":"3"}'
     assert all(json.loads(r.message) for r in found.values())
     assert link_tool_calls(calls.where("false"), results.where("false"), schemas).count() == 0
 
 
+def test_no_call_or_result_is_lost(spark):
+    # Made-up calls: identifiers that are missing or used more than once.
+    calls = spark.createDataFrame([(1, "a", None, "f", "{}"), (1, "a", None, "f", "{}"), (1, "a", None, "g", "{}"), (1, None, None, "f", "{}"),
+                                   (None, "a", None, "f", None)], "conv_id long, call_id string, parent_id string, name string, arguments string")
+    results = spark.createDataFrame([(1, "a", "x"), (1, "a", "y"), (1, None, None), (1, "b", "z")], "conv_id long, call_id string, content string")
+    found = link_tool_calls(calls, results, {"f": {}, "g": {}}).collect()
+    assert Counter((r.conv_id, r.call_id, r.error) for r in found) == {
+        (1, "a", None): 1, (1, "a", "identifier is taken"): 3, (1, None, "no identifier"): 2, (None, "a", "no identifier"): 1,
+        (1, "b", "result without a call"): 1}
+    assert [r.message for r in found if r.valid] == ['{"arguments":{},"id":"a","name":"f","result":"x"}']
+    assert sorted(json.loads(r.message)["result"] or "" for r in found) == ["", "", "", "", "", "x", "y", "z"]
+
+
+def test_linked_calls_match_a_plain_lookup(spark):
+    # Made-up calls in one long and many short lines of parents.
+    draw = random.Random(4)
+    rows = [(c, f"c{i}", f"c{draw.randrange(i)}" if i and draw.random() < 0.8 else None) for c in range(5) for i in range(30)]
+    calls = spark.createDataFrame([(*r, "f", "{}") for r in rows], "conv_id long, call_id string, parent_id string, name string, arguments string")
+    results = spark.createDataFrame([(c, i, f"{c} {i}") for c, i, _ in rows if draw.random() < 0.7], "conv_id long, call_id string, content string")
+    parents, answers = {(c, i): up for c, i, up in rows}, {(r.conv_id, r.call_id): r.content for r in results.collect()}
+    depth = lambda c, i: 0 if parents[c, i] is None else 1 + depth(c, parents[c, i])
+    found = {(r.conv_id, r.call_id): (r.step, json.loads(r.message)["result"]) for r in link_tool_calls(calls, results, {"f": {}}).collect()}
+    assert found == {k: (depth(*k), answers.get(k)) for k in parents}
+
+
 def test_arguments_that_json_cannot_hold_are_reported(spark):
     # Made-up arguments: numbers out of range, half an emoji, and deep nesting.
     arguments = ['{"a": NaN}', '{"a": 1e999}', '{"a": "\\ud83d"}', '{"\\ud83d": 1}', "[" * 100_000, None]
