@@ -20,6 +20,8 @@ from scorewell.operators.features import LOCATION
 from scorewell.operators.joins import broadcast_if_small, null_safe_left_join
 from scorewell.operators.locations import normal_form
 from scorewell.operators.salary_ridge import penalised_regression
+from scorewell.session import run_folder
+from scorewell.sources.sinks import write_table
 
 TEXTS = [*LOCATION, "role"]
 
@@ -54,7 +56,8 @@ def uniform_spelling(rows: DataFrame) -> DataFrame:
     named = written.select("*", tidy("text").alias("tidy"), normal_form("text").alias("alike"))
     counts = named.groupBy("column", "alike", "tidy").agg(F.sum("n").alias("n"))
     chosen = counts.groupBy("column", "alike").agg(F.min(F.struct(-F.col("n"), "tidy"))["tidy"].alias("spelling"))
-    spellings = named.join(chosen, ["column", "alike"]).select("column", "text", "spelling").persist()
+    spellings = write_table(named.join(chosen, ["column", "alike"]).select("column", "text", "spelling"),
+                            run_folder(rows.sparkSession, "spellings"))
     for c in TEXTS:
         own = spellings.where(F.col("column") == c).select(F.col("text").alias(c), "spelling")
         rows = rows.join(broadcast_if_small(own), c, "left").withColumn(c, F.col("spelling")).drop("spelling")
@@ -64,7 +67,8 @@ def uniform_spelling(rows: DataFrame) -> DataFrame:
 def clean_survey(rows: DataFrame) -> DataFrame:
     """One row per ID with uniform texts; ``usable`` tells whether the salary is a finite number."""
     salary = F.col("salary_average")
-    return uniform_spelling(one_row_per_id(rows)).select(
+    once = write_table(one_row_per_id(rows.select("ID", *TEXTS, salary)), run_folder(rows.sparkSession, "survey_rows"))
+    return uniform_spelling(once).select(
         "ID", *TEXTS, F.when(~F.isnan(salary), salary).alias("salary_average"),
         F.coalesce(F.abs(salary) < float("inf"), F.lit(False)).alias("usable"))
 
