@@ -83,6 +83,16 @@ def test_boosted_trees_learn_and_count_their_splits(spark):
     assert np.allclose(values, [[r.prediction] for r in model.predict(table.limit(20)).orderBy("ID").collect()])
 
 
+def test_a_boosting_round_takes_one_job_for_each_level(spark):
+    rows = spark.range(600).selectExpr("id AS ID", "id % 37 * 1.0D AS a", "id % 11 * 1.0D AS b", "(id % 37) * (id % 11) * 1.0D AS salary_average")
+    spark.sparkContext.setJobGroup("boosting", "boosting")
+    model = boost(rows.where("ID % 5 > 0"), rows.where("ID % 5 = 0"), ["a", "b"], depth=3, max_rounds=12, patience=12)
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("boosting")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(model.trees) == 12
+    assert len(jobs) <= 12 * 3 + 12  # a dozen to read the rows and to finish
+
+
 def _value(node, row):
     while node.feature is not None:
         node = node.left if row[node.feature] <= node.threshold else node.right
