@@ -87,7 +87,7 @@ def compare_salary_models(rows: DataFrame, folds: int = 5, label: str = "salary_
     sums |= {f"x{i}": F.sum(n * x(i)) for i in range(3)} | {f"xy{i}": F.sum(n * x(i) * F.col("mean")) for i in range(3)}
     sums |= {f"xx{i}{j}": F.sum(n * x(i) * x(j)) for i in range(3) for j in range(3)}
     medians = exact_group_median(rows.withColumn("without", F.explode(F.sequence(F.lit(0), F.lit(folds - 1)))).where("fold <> without"),
-                                 ["without"], label)
+                                 ["without"], label, few_groups=True)
     models = [("median", r["without"], float(r["median"]), [0.0] * 3) for r in medians.collect()]
     for r in inputs.where("fold <> without").groupBy("without").agg(*(s.alias(k) for k, s in sums.items())).collect():
         sx, sxy = [r[f"x{i}"] for i in range(3)], [r[f"xy{i}"] for i in range(3)]

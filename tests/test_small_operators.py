@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from scorewell.functions import formats
 from scorewell.operators import learners
 from scorewell.operators import series as SR
+from scorewell.operators.quantiles import exact_group_median
 from scorewell.plans import records as R
 from scorewell.sources.sinks import write_csv
 from scorewell.sources.tables import read_csv
@@ -61,3 +62,17 @@ def test_event_grid_covers_every_cell(spark, sf_dir):
         assert np.allclose(day.d_hour.to_numpy(), np.gradient(day.mean_value.to_numpy()))
     else:
         pytest.skip("first day has empty hours")
+
+
+def test_medians_of_few_groups_leave_their_rows_where_they_are(spark):
+    rows = spark.range(2001).selectExpr("id % 2 AS part", "id * 1.5D AS v")
+    medians = exact_group_median(rows, ["part"], "v", few_groups=True)
+    assert {r["part"]: (r["n"], r["median"]) for r in medians.collect()} == {0: (1001, 1500.0), 1: (1000, 1500.0)}
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plans = [exact_group_median(rows, ["part"], "v", few_groups=few)._jdf.queryExecution().executedPlan().toString() for few in (True, False)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert plans[0].count("SortMergeJoin") < plans[1].count("SortMergeJoin")
+    assert "BroadcastHashJoin" in plans[0]
