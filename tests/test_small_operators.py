@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from scorewell.functions import formats
 from scorewell.operators import learners
 from scorewell.operators import series as SR
+from scorewell.operators.joins import in_bounded_tasks
 from scorewell.operators.quantiles import exact_group_median
 from scorewell.plans import records as R
 from scorewell.sources.sinks import write_csv
@@ -64,6 +65,15 @@ def test_event_grid_covers_every_cell(spark, sf_dir):
         pytest.skip("first day has empty hours")
 
 
+def test_large_tables_are_dealt_to_tasks_of_bounded_size(spark):
+    rows = spark.range(1000).selectExpr("id % 250 AS ID", "id AS value")
+    dealt = in_bounded_tasks(rows, "ID", task_rows=20)
+    sizes = dealt.groupBy(F.spark_partition_id().alias("task")).count().collect()
+    assert dealt.rdd.getNumPartitions() >= 50 and max(r["count"] for r in sizes) < 100
+    assert sorted(dealt.collect()) == sorted(rows.collect())
+    assert in_bounded_tasks(rows, "ID") is rows
+
+
 def test_medians_of_few_groups_leave_their_rows_where_they_are(spark):
     rows = spark.range(2001).selectExpr("id % 2 AS part", "id * 1.5D AS v")
     medians = exact_group_median(rows, ["part"], "v", few_groups=True)
