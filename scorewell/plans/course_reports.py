@@ -10,6 +10,7 @@ from scorewell.functions import grades
 from scorewell.functions.metrics import rmspe
 from scorewell.operators import scoring, standings
 from scorewell.operators import series as SR
+from scorewell.operators.joins import in_bounded_tasks
 from scorewell.plans import competition, exercises
 from scorewell.plans.salary_features import salary_medians
 from scorewell.session import run_folder
@@ -88,8 +89,8 @@ def segment_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     ``bias`` is the mean signed error in percent of the truth; like RMSPE it is
     null where a prediction is missing.
     """
-    matched = scoring.matched_uploads(read_table(spark, data_dir, "submissions"), read_table(spark, data_dir, "salary_truth"),
-                                      time_col=None)
+    uploads = in_bounded_tasks(read_table(spark, data_dir, "submissions"), "ID")
+    matched = scoring.matched_uploads(uploads, read_table(spark, data_dir, "salary_truth"), time_col=None)
     places = read_table(spark, data_dir, "salary_test").select("ID", "country", "role")
     segment = lambda c: F.struct(F.lit(c).alias("dimension"), F.col(c).alias("value"))
     rows = matched.join(places, "ID").select(
