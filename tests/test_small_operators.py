@@ -74,6 +74,13 @@ def test_large_tables_are_dealt_to_tasks_of_bounded_size(spark):
     assert in_bounded_tasks(rows, "ID") is rows
 
 
+def test_a_table_is_dealt_to_as_many_tasks_as_the_one_beside_it(spark):
+    few, many = spark.range(10).toDF("ID"), spark.range(1000).toDF("ID")
+    dealt = in_bounded_tasks(few, "ID", task_rows=20, beside=many)
+    assert dealt.rdd.getNumPartitions() == in_bounded_tasks(many, "ID", task_rows=20).rdd.getNumPartitions()
+    assert sorted(dealt.collect()) == sorted(few.collect())
+
+
 def test_medians_of_few_groups_leave_their_rows_where_they_are(spark):
     rows = spark.range(2001).selectExpr("id % 2 AS part", "id * 1.5D AS v")
     medians = exact_group_median(rows, ["part"], "v", few_groups=True)
