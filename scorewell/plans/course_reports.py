@@ -28,7 +28,7 @@ def daily_standings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def copied_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of entrants whose latest predictions agree, and on how many test rows."""
-    uploads = read_table(spark, data_dir, "submissions").withColumn("delivery", F.lit(0).cast("long"))
+    uploads = in_bounded_tasks(read_table(spark, data_dir, "submissions"), "ID").withColumn("delivery", F.lit(0).cast("long"))
     current = latest_view(upload_entries(uploads)).where("salary_average IS NOT NULL")
     asked = read_table(spark, data_dir, "salary_test").select("ID")
     return standings.copied_predictions(current.join(asked, "ID", "left_semi").select("student_id", "ID", "salary_average"))
