@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from scorewell.operators import standings
+from scorewell.operators import boosting
 from scorewell.operators.boosting import boost, kept_rounds
 from scorewell.operators.features import labelled
 from scorewell.operators.fold_sums import compare_salary_models, order_statistics, ordered_folds
@@ -93,6 +94,23 @@ def test_a_boosting_round_takes_one_job_for_each_level(spark):
     assert len(jobs) <= 12 * 3 + 12  # a dozen to read the rows and to finish
 
 
+def test_one_job_grows_many_trees_and_finds_the_same(spark, monkeypatch):
+    rows = spark.range(3000).selectExpr("id AS ID", "id % 37 * 1.0D AS a", "id % 11 * 1.0D AS b",
+                                        "(id % 37) * (id % 11) + id % 5 * 1.0D AS salary_average")
+    fit = lambda: boost(rows.where("ID % 7 > 0"), rows.where("ID % 7 = 0"), ["a", "b"], depth=3, max_rounds=60, patience=60)
+    monkeypatch.setattr(boosting, "_TASK_ROWS", (500, 2_000_000))
+    spark.sparkContext.setJobGroup("many trees", "many trees")
+    together = fit()
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("many trees")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(jobs) < 20 < len(together.trees)
+    monkeypatch.setattr(boosting, "_FEW_CELLS", 0)
+    by_level = fit()
+    assert together.split_counts() == by_level.split_counts()
+    found = [[r.prediction for r in m.predict(rows).orderBy("ID").collect()] for m in (together, by_level)]
+    assert np.allclose(*found)
+
+
 def _value(node, row):
     while node.feature is not None:
         node = node.left if row[node.feature] <= node.threshold else node.right
