@@ -112,6 +112,23 @@ def test_networks_learn_a_planted_signal(spark):
         assert mse < 0.1 * y.var()
 
 
+def test_rows_with_equal_features_train_as_one(spark, monkeypatch):
+    frame = spark.range(20_000).selectExpr("id AS ID", "array(id % 10 / 10D, id % 7 / 7D) AS features", "id % 10 / 10D - id % 7 / 7D + id % 3 - 1 AS y")
+    rows = NN._distinct_rows(frame.withColumn("_valid", F.col("ID") % 11 == 0), ["_valid"], ["y"])
+    assert rows.count() == 140 and rows.agg(F.sum("_n")).first()[0] == 20_000
+    table = frame.toPandas()
+    X, y = np.vstack(table.features), table.y.to_numpy()
+    config = NN.MLPConfig(hidden=(8,), lr=0.01, batch=20, max_epochs=40)
+    whole, = NN.train_many(frame, [config], 2)
+    monkeypatch.setattr(NN, "_TASK_NUMBERS", 100)  # three partitions
+    averaged, = NN.train_many(frame, [config], 2)
+    held = np.array([r._valid for r in frame.selectExpr("pmod(xxhash64(42, ID), 1000) < 100 AS _valid").collect()])
+    for state in (whole, averaged):
+        errors = (NN.predict(state.best, state.sizes, X) - y) ** 2
+        assert state.best_score == pytest.approx(errors[held].mean())  # over rows, not over distinct ones
+        assert errors.mean() < 1.1 * 2 / 3  # what is left are the three values of rows with equal features
+
+
 def test_early_stopped_boosting_law_and_rounds(spark, sf_dir, median_rmspe):
     pdf = _check_law(spark, sf_dir, SM.boosting_early_stop(spark, sf_dir), "prediction", median_rmspe)
     assert pdf.rounds.nunique() == 1 and 1 <= int(pdf.rounds.iloc[0]) <= 1000
