@@ -23,7 +23,6 @@ from pyspark.sql import types as T
 from scorewell.llm.storage import saved
 
 ORDER = 4  # characters of an n-gram; all but the last, of 21 bits each, fit one number
-KEPT_WHOLE = 1e6  # n-grams of a language from which on the rarest of the highest order are left out
 UNKNOWN = "und"
 _DISCOUNT = 0.75
 _SPACE = np.uint64(32)
@@ -86,22 +85,17 @@ def _find(sorted_keys: np.ndarray, keys: np.ndarray) -> np.ndarray:
 class LanguageModels:
     """Kneser-Ney models of several languages over shared sorted key arrays."""
 
-    def __init__(self, levels: list[dict[str, tuple[np.ndarray, np.ndarray]]], contexts: dict[str, np.ndarray]):
-        """``levels``: for each order from 1 and each language, the n-grams and their counts.
-
-        ``contexts``: for each language, a row for each context of the highest
-        order with its number of n-grams and of different ones, before any were left out.
-        """
-        self.languages = sorted(contexts)
+    def __init__(self, levels: list[dict[str, tuple[np.ndarray, np.ndarray]]]):
+        """``levels``: for each order from 1 and each language, the n-grams and their counts."""
+        self.languages = sorted(levels[0])
         self.levels: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]] = []
         nothing = np.zeros((0, 2), np.uint64), np.zeros(0)
         self._floor = -np.log(len(np.unique(np.concatenate([g[:, 1] for g, _ in levels[0].values()] or [nothing[1]]))) + 1)
         for order, counts in enumerate(levels, 1):
-            known = [contexts[x] for x in self.languages] if order == ORDER else None
-            self._add_level(order, [counts.get(x, nothing) for x in self.languages], known)
+            self._add_level(order, [counts.get(x, nothing) for x in self.languages])
 
-    def _add_level(self, order: int, counts: list[tuple[np.ndarray, np.ndarray]], of_contexts: list[np.ndarray] | None) -> None:
-        contexts = np.unique(np.concatenate([c[:, 0] for c in of_contexts or [g for g, _ in counts]] or [np.zeros(0, np.uint64)]))
+    def _add_level(self, order: int, counts: list[tuple[np.ndarray, np.ndarray]]) -> None:
+        contexts = np.unique(np.concatenate([g[:, 0] for g, _ in counts] or [np.zeros(0, np.uint64)]))
         known = [_keys(np.searchsorted(contexts, g[:, 0]), g[:, 1]) for g, _ in counts]
         keys = np.unique(np.concatenate(known or [np.zeros(0, np.uint64)]))
         own = (keys >> _CHAR_BITS).astype(np.int64)
@@ -113,10 +107,6 @@ class LanguageModels:
             count[np.searchsorted(keys, found)] = n
             total = np.bincount(own, count, len(contexts))
             kinds = np.bincount(own, count > 0, len(contexts))
-            if of_contexts:
-                context, *sums = of_contexts[i].T
-                total, kinds = np.zeros((2, len(contexts)))
-                total[np.searchsorted(contexts, context)], kinds[np.searchsorted(contexts, context)] = sums
             seen = total > 0
             backoff = np.where(seen, _DISCOUNT * kinds / np.maximum(total, 1), 1.0)
             discounted = np.maximum(count - _DISCOUNT, 0) / np.maximum(total, 1)[own]
@@ -140,14 +130,12 @@ class LanguageModels:
         return out
 
 
-def fit_language_models(labelled: DataFrame, text_column: str = "text", lang_column: str = "lang",
-                        kept_whole: float = KEPT_WHOLE) -> LanguageModels:
+def fit_language_models(labelled: DataFrame, text_column: str = "text", lang_column: str = "lang") -> LanguageModels:
     """Models of every language in ``lang_column``, from all rows with a text and a language.
 
     Spark counts all n-grams, and from them the continuations of every shorter
-    one and the sums of every context. Only then are n-grams of the highest order left
-    out that occur less than ``sqrt(n / kept_whole)`` times among the n of
-    their language. So models grow with the corpus, but slower.
+    one. None is left out, however large the corpus. Models grow with the
+    different sequences of four letters in use, of which languages have few.
     """
     source = labelled.where(labelled[lang_column].isNotNull()).select(
         labelled[lang_column].alias("lang"), labelled[text_column].alias("text"))
@@ -166,20 +154,16 @@ def fit_language_models(labelled: DataFrame, text_column: str = "text", lang_col
     counts = source.mapInArrow(count, "lang string, context long, last long, n long")
     counts = counts.groupBy("lang", "context", "last").agg(F.sum("n").alias("n"))
     counts = saved(counts, "ngrams")
-    # One row per language.
-    least = F.broadcast(counts.groupBy("lang").agg(F.sqrt(F.sum("n") / kept_whole).alias("least")))
-    levels = [counts.join(least, "lang").where("n >= least").drop("least")]
+    levels = [counts]
     longer = counts
     for order in range(ORDER - 1, 0, -1):
         # Every longer n-gram counts once for the one that it ends with.
         shorter = F.col("context").bitwiseAND((1 << int(_CHAR_BITS) * (order - 1)) - 1)
         longer = longer.groupBy("lang", shorter.alias("context"), "last").agg(F.count("*").alias("n"))
         levels.insert(0, longer)
-    contexts = counts.groupBy("lang", "context").agg(F.sum("n").alias("n"), F.count("*").alias("kinds"))
     by_lang = lambda df, columns: {x: rows[columns].to_numpy(np.uint64) for x, rows in df.toPandas().groupby("lang")}
     grams = [by_lang(level, ["context", "last", "n"]) for level in levels]
-    return LanguageModels([{x: (g[:, :2], g[:, 2].astype(np.float64)) for x, g in level.items()} for level in grams],
-                          by_lang(contexts, ["context", "n", "kinds"]))
+    return LanguageModels([{x: (g[:, :2], g[:, 2].astype(np.float64)) for x, g in level.items()} for level in grams])
 
 
 def identify_languages(docs: DataFrame, models: LanguageModels, known: DataFrame | None = None,

@@ -17,7 +17,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from scorewell.llm.fingerprints import fingerprint, fingerprint_column, likeness
-from scorewell.llm.language_id import fit_language_models, identify_languages
+from scorewell.llm.language_id import _keys, fit_language_models, identify_languages, ngrams
 from scorewell.llm.line_runs import drop_repeated_lines, repeated_lines
 from scorewell.llm.near_copies import keep_first_copies, near_copy_groups, near_fingerprints, simhash
 from scorewell.llm.packing import best_cuts, pack_documents
@@ -189,6 +189,14 @@ def test_languages_are_told_apart_on_held_out_texts(spark, empty):
     assert {r.lang_pred for r in identify_languages(docs, fit_language_models(empty)).collect()} == {"und"}
 
 
+def test_rare_letter_sequences_count_in_a_large_corpus(spark):
+    common = "the same words again " * 4000
+    docs = spark.createDataFrame([(i, common, "en") for i in range(60)] + [(60, "qyzx", "en")], "doc_id long, text string, lang string")
+    known, _, contexts, _ = fit_language_models(docs).levels[-1]  # of five million n-grams
+    grams = ngrams("qyzx")
+    assert np.isin(_keys(np.searchsorted(contexts, grams[:, 0]), grams[:, 1]), known).all()
+
+
 def test_letters_beyond_sixteen_bits_have_a_language(spark):
     adlam, bold, han = ("".join(chr(first + i) for i in range(20)) for first in (0x1E922, 0x1D400, 0x20000))
     rows = [(0, adlam, "ff"), (1, "plain words of another language", "en"), (2, han, "zh"), (3, adlam[3:12].upper(), None),
