@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from scorewell.operators import standings
 from scorewell.operators import boosting
-from scorewell.operators.boosting import boost, kept_rounds
+from scorewell.operators.boosting import boost, grow_forest, kept_rounds
 from scorewell.operators.features import labelled
 from scorewell.operators.fold_sums import compare_salary_models, order_statistics, ordered_folds
 from scorewell.operators.locations import match_locations
@@ -111,6 +111,18 @@ def test_one_job_grows_many_trees_and_finds_the_same(spark, monkeypatch):
     assert np.allclose(*found)
 
 
+def test_forest_trees_see_rows_drawn_with_replacement(spark, monkeypatch):
+    rows = spark.range(2000).selectExpr("id AS ID", "id % 40 * 1.0D AS a", "5.0D AS same", "IF(id % 40 < 20, 100, 300) + id % 3 * 1.0D AS salary_average")
+    monkeypatch.setattr(boosting, "_TASK_ROWS", (500, 2_000_000))
+    forest = grow_forest(rows, ["a", "same"], trees=12, depth=4)
+    first = forest.predict(rows).orderBy("ID").toPandas()
+    assert np.abs(first.prediction - first.salary_average).max() < 3
+    assert forest.importance().tolist() == [1.0, 0.0]
+    assert len({round(t.value, 6) for t in forest.trees}) == 12  # each tree drew other rows
+    monkeypatch.setattr(boosting, "_FEW_CELLS", 0)
+    assert np.allclose(first.prediction, grow_forest(rows, ["a", "same"], trees=12, depth=4).predict(rows).orderBy("ID").toPandas().prediction)
+
+
 def _value(node, row):
     while node.feature is not None:
         node = node.left if row[node.feature] <= node.threshold else node.right
