@@ -11,7 +11,6 @@ from __future__ import annotations
 import functools
 import json
 import os
-import re
 import unicodedata
 from array import array
 
@@ -22,7 +21,7 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
 _CACHED_WORDS = 420_000
 # Special-token text, and separators that str.split() drops but a tokenizer may keep.
-_WHOLE_TEXT = re.compile(r"<\||[\x1c-\x1f]")
+_WHOLE_TEXT = "<|", "\x1c", "\x1d", "\x1e", "\x1f"
 # Byte-level vocabularies write printable bytes as themselves and the others from U+0100 on.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _BYTE_LETTERS = {b: 256 + n for n, b in enumerate(sorted(set(range(256)) - set(_PRINTABLE)))}
@@ -42,6 +41,7 @@ class TokenEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
+        self._tokenize = self._tokenizer.model.tokenize
         self._end = b"" if end_id is None else np.array([end_id], "<u4").tobytes()
         self._words = _WordCache(self._word)
         self._stems = _WordCache(self._stem)
@@ -53,7 +53,7 @@ class TokenEncoder:
         """Ids of the text and the end id; a null text counts as empty."""
         if not text:
             return self._end
-        if not self._by_word or _WHOLE_TEXT.search(text):
+        if not self._by_word or any(map(text.__contains__, _WHOLE_TEXT)):
             return self._whole(text) + self._end
         return b"".join(map(self._words.__getitem__, text.split())) + self._end
 
@@ -61,7 +61,7 @@ class TokenEncoder:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def _word(self, word: str) -> bytes:
-        if not _plain(word):
+        if not (word.isascii() or _plain(word)):
             return self._whole(word)
         word = word.lower()
         if word.isalpha():
@@ -69,8 +69,8 @@ class TokenEncoder:
         return b"".join(map(self._stems.__getitem__, self._pieces(word)))
 
     def _stem(self, stem: str) -> bytes:
-        letters = stem.encode().decode("latin-1").translate(_BYTE_LETTERS)
-        return array("I", [t.id for t in self._tokenizer.model.tokenize(letters)]).tobytes()
+        letters = stem if stem.isascii() and stem.isprintable() else stem.encode().decode("latin-1").translate(_BYTE_LETTERS)
+        return array("I", [t.id for t in self._tokenize(letters)]).tobytes()
 
 
 def _split_pattern(settings: dict) -> str:
@@ -84,7 +84,7 @@ def _split_pattern(settings: dict) -> str:
 
 def _plain(word: str) -> bool:
     # A capital sigma is the one letter whose lower case depends on its place.
-    return word.isascii() or ("Σ" not in word and unicodedata.is_normalized("NFC", word))
+    return "Σ" not in word and unicodedata.is_normalized("NFC", word)
 
 
 class _WordCache(dict):
