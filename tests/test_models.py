@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from scorewell.functions.metrics import rmspe
+from scorewell.operators import boosting
 from scorewell.operators import models as M
 from scorewell.operators import neural as NN
 from scorewell.plans import salary_models as SM
@@ -155,3 +156,17 @@ def test_recipe_writes_its_report(spark, sf_dir, tmp_path):
     folds = [report["folds", f"rmspe fold {k}"] for k in range(5)]
     assert report["folds", "rmspe mean"] == pytest.approx(sum(folds) / 5)
     assert report["truth", "rmspe"] > 0
+
+
+def test_rows_with_equal_inputs_go_through_the_trees_once(monkeypatch):
+    """Also across batches; the predictions are those of every row by itself."""
+    random = np.random.default_rng(3)
+    split = boosting.Node(0.0, "a", 0.5, 1.0, boosting.Node(-1.0), boosting.Node(2.0, "b", 1.5, 1.0, boosting.Node(3.0), boosting.Node(7.0)))
+    trees = [boosting.FlatTree(split, ["a", "b"]).arrays()] * 3
+    batches = [random.integers(0, 3, (500, 2)).astype(float) for _ in range(4)] + [np.zeros((0, 2))]
+    expected = [10 + 0.1 * 3 * np.where(b[:, 0] <= 0.5, -1.0, np.where(b[:, 1] <= 1.5, 3.0, 7.0)) for b in batches]
+    seen, find = [], boosting.find_leaves
+    monkeypatch.setattr(boosting, "find_leaves", lambda tree, inputs: seen.append(inputs.shape[1]) or find(tree, inputs))
+    for got, wanted in zip(boosting.predictions(batches, trees, 10.0, 0.1), expected, strict=True):
+        np.testing.assert_allclose(got, wanted)
+    assert sum(seen) == 9 * len(trees)
