@@ -130,6 +130,23 @@ def test_rows_with_equal_features_train_as_one(spark, monkeypatch):
         assert errors.mean() < 1.1 * 2 / 3  # what is left are the three values of rows with equal features
 
 
+def test_folds_do_not_multiply_the_rows_of_networks(spark):
+    """Each model still has the numbers, means and errors of its own rows."""
+    frame = spark.range(3_000).selectExpr("array(id % 7 / 7D) AS features", "id % 5 <> 0 AS train", "id % 5 <> 0 AND id % 11 = 0 AS held",
+                                          "id % 11 = 0 AS _valid", "id % 13 / 13D AS y")
+    configs = [NN.MLPConfig(), NN.MLPConfig(train_mask="train", valid_mask="held")]
+    rows = NN._rows_by_features(NN._distinct_rows(frame, ["_valid", "held", "train"], ["y"]), configs).toPandas()
+    assert len(rows) == 7
+    table = frame.toPandas()
+    table["x"] = [f[0] for f in table.features]
+    for config, own, held in ((configs[0], ~table._valid, table._valid), (configs[1], table.train & ~table.held, table.held)):
+        part = NN._ModelRows(rows, np.vstack(rows.features), config)
+        wanted = table[own].groupby("x").y.agg(["size", "mean"]).loc[part.X[:, 0]]
+        np.testing.assert_allclose(np.array([part.n, part.y]).T, wanted)
+        zero = np.zeros(2)  # a network that always answers 0
+        np.testing.assert_allclose(part.error(zero, [1, 1]), ((table[held].y ** 2).sum(), held.sum()))
+
+
 def test_early_stopped_boosting_law_and_rounds(spark, sf_dir, median_rmspe):
     pdf = _check_law(spark, sf_dir, SM.boosting_early_stop(spark, sf_dir), "prediction", median_rmspe)
     assert pdf.rounds.nunique() == 1 and 1 <= int(pdf.rounds.iloc[0]) <= 1000
