@@ -57,6 +57,11 @@ def test_median_fill_interpolates(spark):
     assert FE.column_medians(df, ["x"]) == {"x": 2.5}
 
 
+def test_medians_count_rows_that_stand_for_several(spark):
+    rows = spark.createDataFrame([(1.0, 3), (2.0, 1), (None, 50), (7.0, 4)], "x double, rows long")
+    assert FE.column_medians(rows, ["x"], bounded=True, times="rows") == {"x": 4.5}
+
+
 def test_frequency_encoder_defaults_to_median_share(spark):
     train = spark.createDataFrame([("a",), ("a",), ("a",), ("b",)], "role string")
     test = spark.createDataFrame([(1, "a"), (2, "z"), (3, None)], "ID long, role string")

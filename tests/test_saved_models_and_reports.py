@@ -123,6 +123,16 @@ def test_forest_trees_see_rows_drawn_with_replacement(spark, monkeypatch):
     assert np.allclose(first.prediction, grow_forest(rows, ["a", "same"], trees=12, depth=4).predict(rows).orderBy("ID").toPandas().prediction)
 
 
+def test_counted_inputs_give_the_ranges_of_all_rows(spark, monkeypatch):
+    rows = spark.range(5000).selectExpr("CAST(POW(id % 71, 2) AS DOUBLE) AS a", "id % 9 * 1.0D AS b", "id * 1.0D AS _label").repartition(3)
+    counted, start, n = boosting._column_cuts(rows, ["a", "b"])
+    assert (start, n) == (2499.5, 5000)
+    assert len(counted[0]) == 31 and counted[1].tolist() == [i + 0.5 for i in range(8)]
+    monkeypatch.setattr(boosting, "_FEW_CELLS", 0)
+    estimated, _, _ = boosting._column_cuts(rows, ["a", "b"])
+    assert [c.tolist() for c in counted] == [c.tolist() for c in estimated]
+
+
 def _value(node, row):
     while node.feature is not None:
         node = node.left if row[node.feature] <= node.threshold else node.right
