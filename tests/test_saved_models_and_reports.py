@@ -133,6 +133,16 @@ def test_counted_inputs_give_the_ranges_of_all_rows(spark, monkeypatch):
     assert [c.tolist() for c in counted] == [c.tolist() for c in estimated]
 
 
+def test_models_share_packed_rows(spark):
+    rows = spark.range(900).selectExpr("id AS ID", "id % 37 * 1.0D AS a", "id % 11 * 1.0D AS b", "(id % 37) * (id % 11) * 1.0D AS salary_average")
+    packed = boosting.pack_rows(rows, None, ["a", "b"])
+    forest, boosted = grow_forest(packed, ["a", "b"], trees=5), boost(packed, None, ["a", "b"], max_rounds=5)
+    assert packed.blocks.is_cached
+    packed.blocks.unpersist()
+    assert forest.trees == grow_forest(rows, ["a", "b"], trees=5).trees
+    assert boosted.trees == boost(rows, None, ["a", "b"], max_rounds=5).trees
+
+
 def _value(node, row):
     while node.feature is not None:
         node = node.left if row[node.feature] <= node.threshold else node.right
