@@ -143,6 +143,14 @@ def test_models_share_packed_rows(spark):
     assert boosted.trees == boost(rows, None, ["a", "b"], max_rounds=5).trees
 
 
+def test_models_predict_in_one_pass(spark):
+    split = boosting.Node(0.0, "a", 4.5, 1.0, boosting.Node(-1.0), boosting.Node(2.0))
+    models = {"one": boosting.BoostedTrees(10.0, 0.5, ["a"], [split]), "two": boosting.BoostedTrees(1.0, 1.0, ["a"], [split, split])}
+    found = boosting.predict_all(spark.range(10).selectExpr("id", "id * 1.0D AS a"), models)
+    assert found.columns == ["id", "a", "one", "two"]
+    assert all((r.one, r.two) == ((9.5, -1.0) if r.a < 5 else (11.0, 5.0)) for r in found.collect())
+
+
 def _value(node, row):
     while node.feature is not None:
         node = node.left if row[node.feature] <= node.threshold else node.right
