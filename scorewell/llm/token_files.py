@@ -32,8 +32,8 @@ from scorewell.llm.tokens import END_ID, read_tokenizer, token_encoder
 _BITS = 20  # frequencies add up to 2**_BITS
 _LOW = np.uint64(1 << 31)  # states stay in [2**31, 2**63)
 _WORD = np.uint64(32)
-_LANES = 1024
-_SEGMENT_STEPS = 256
+_LANES = 4096
+_SEGMENT_STEPS = 64
 _BLOCK_TOKENS = 1 << 20
 
 
@@ -90,12 +90,12 @@ def decode_segment(block: dict, segment: int, table: FrequencyTable) -> np.ndarr
     ids = np.empty(min(size, block["n_tokens"] - segment * size), np.uint32)
     words = np.frombuffer(block["words"], "<u4", offset=4 * block["word_starts"][segment])
     state = np.frombuffer(block["states"][segment], "<u8").copy()
-    at = 0
-    for i in range(0, len(ids), _LANES):
-        x = state[:min(_LANES, len(ids) - i)]
+    lanes, at = len(state), 0  # blocks may have fewer lanes than new ones get
+    for i in range(0, len(ids), lanes):
+        x = state[:min(lanes, len(ids) - i)]
         slot = x & np.uint64((1 << _BITS) - 1)
         found = table.id_of_slot[slot]
-        ids[i:i + _LANES] = found
+        ids[i:i + lanes] = found
         x[:] = table.frequency[found] * (x >> np.uint64(_BITS)) + slot - table.start[found]
         low = np.flatnonzero(x < _LOW)
         x[low] = (x[low] << _WORD) | words[at:at + len(low)]
@@ -206,7 +206,7 @@ def _tokenised(docs: DataFrame, id_column: str, text_column: str, tokenizer_file
 
 def _squeezed(ids: bytes) -> bytes:
     """Compressed bytes of the ids, all lowest bytes first."""
-    return zstandard.compress(np.frombuffer(ids, np.uint8).reshape(-1, 4).T.tobytes(), 1)
+    return zstandard.compress(b"".join(ids[i::4] for i in range(4)), 1)
 
 
 def _unsqueezed(data: bytes) -> np.ndarray:

@@ -3,7 +3,8 @@
 Tokenizers that drop white space and never join two words give a text the
 ids of its words, one after the other. For those, each different word is
 encoded once per Python worker and looked up afterwards, which is several
-times faster than encoding every text anew. All others encode whole texts.
+times faster than encoding every text anew. Texts are lower-cased as a whole,
+so that a word has one entry however it is written. All others encode whole texts.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ import regex
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
-_CACHED_WORDS = 420_000
+_CACHED_WORDS = 800_000
 # Special-token text, and separators that str.split() drops but a tokenizer may keep.
 _WHOLE_TEXT = "<|", "\x1c", "\x1d", "\x1e", "\x1f"
 # Byte-level vocabularies write printable bytes as themselves and the others from U+0100 on.
@@ -44,7 +45,7 @@ class TokenEncoder:
         self._tokenize = self._tokenizer.model.tokenize
         self._end = b"" if end_id is None else np.array([end_id], "<u4").tobytes()
         self._words = _WordCache(self._word)
-        self._stems = _WordCache(self._stem)
+        self._lowered = _WordCache(self._lower_word)
         parts = [self._whole(x) for x in ("ab", "cd", ",")]
         self._by_word = self._whole("Ab cd,\n Cd") == parts[0] + parts[1] + parts[2] + parts[1]
         self._pieces = regex.compile(_split_pattern(json.loads(tokenizer_json))).findall
@@ -55,21 +56,20 @@ class TokenEncoder:
             return self._end
         if not self._by_word or any(map(text.__contains__, _WHOLE_TEXT)):
             return self._whole(text) + self._end
+        if text.isascii() or _plain(text):
+            return b"".join(map(self._lowered.__getitem__, text.lower().split())) + self._end
         return b"".join(map(self._words.__getitem__, text.split())) + self._end
 
     def _whole(self, text: str) -> bytes:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def _word(self, word: str) -> bytes:
-        if not (word.isascii() or _plain(word)):
-            return self._whole(word)
-        word = word.lower()
-        if word.isalpha():
-            return self._stems[word]
-        return b"".join(map(self._stems.__getitem__, self._pieces(word)))
-
-    def _stem(self, stem: str) -> bytes:
-        letters = stem if stem.isascii() and stem.isprintable() else stem.encode().decode("latin-1").translate(_BYTE_LETTERS)
+        return self._lowered[word.lower()] if word.isascii() or _plain(word) else self._whole(word)
+
+    def _lower_word(self, word: str) -> bytes:
+        if not word.isalpha() and len(pieces := self._pieces(word)) > 1:
+            return b"".join(map(self._lowered.__getitem__, pieces))
+        letters = word if word.isascii() and word.isprintable() else word.encode().decode("latin-1").translate(_BYTE_LETTERS)
         return array("I", [t.id for t in self._tokenize(letters)]).tobytes()
 
 
@@ -82,9 +82,9 @@ def _split_pattern(settings: dict) -> str:
     return r"\S+"
 
 
-def _plain(word: str) -> bool:
+def _plain(text: str) -> bool:
     # A capital sigma is the one letter whose lower case depends on its place.
-    return "Σ" not in word and unicodedata.is_normalized("NFC", word)
+    return "Σ" not in text and unicodedata.is_normalized("NFC", text)
 
 
 class _WordCache(dict):

@@ -16,6 +16,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from scorewell.llm import token_files
 from scorewell.llm.fingerprints import fingerprint, fingerprint_column, likeness
 from scorewell.llm.language_id import _keys, fit_language_models, identify_languages, ngrams
 from scorewell.llm.line_runs import drop_repeated_lines, repeated_lines
@@ -63,6 +64,13 @@ def test_word_cache_gives_the_ids_of_whole_texts(odd, whole_ids):
         assert encoder.encode(text) == whole_ids(text)
 
 
+def test_lower_casing_whole_texts_changes_no_ids(whole_ids):
+    encoder = TokenEncoder(read_tokenizer())
+    for text in ["Oak OAK oak", "ÉCOLE École\tİstanbul ẞ Ǆ ΟΔΟ", "ΟΔΟΣ ΟΔΟΣ. École", "E\u0301cole OAK"]:
+        assert encoder.encode(text) == whole_ids(text)
+    assert list(encoder._lowered).count("oak") == 1 and not {"Oak", "OAK"} & set(encoder._lowered)
+
+
 def test_best_cuts_cost_no_more_than_any_other():
     draw = random.Random(5)
     for _ in range(60):
@@ -105,6 +113,16 @@ def test_token_blocks_decode_from_every_checkpoint():
         decode_segment(block, 0, table)
 
 
+def test_blocks_with_fewer_lanes_decode(monkeypatch):
+    ids = np.arange(5000, dtype=np.uint32) % 70
+    table = FrequencyTable(np.arange(70), FrequencyTable.scale(np.full(70, 5)))
+    monkeypatch.setattr(token_files, "_LANES", 1024)
+    monkeypatch.setattr(token_files, "_SEGMENT_STEPS", 256)
+    block = encode_block(ids, table) | {"n_tokens": len(ids)}
+    monkeypatch.undo()
+    assert (decode_segment(block, 0, table) == ids).all()
+
+
 def test_token_files_give_back_all_documents_in_order(spark, odd, empty, whole_ids):
     write_token_files(odd, folder := run_folder(spark, "token_test"))
     start = 0
